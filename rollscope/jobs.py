@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rollscope.config import DEFAULTS, Params
-from rollscope.plans import funnels, report, supply, volume
+from rollscope.plans import funnels, quality, report, supply, volume
 from rollscope.sources.tables import Tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -107,3 +107,9 @@ cost_share = _on_costs(report.cost_share)
 blocking_savings = _on_costs(report.blocking_savings)
 policy_scenarios = _on_costs(report.policy_scenarios)
 policy_savings_by_tier = _on_costs(report.policy_savings_by_tier)
+
+# Data quality and snapshot movements.
+duplicate_rows_report = _on_tables(quality.duplicate_rows_report)
+invalid_seller_refs = _on_tables(quality.invalid_seller_refs)
+snapshot_conflicts = _on_tables(quality.snapshot_conflicts)
+tier_migrations = _on_tables(quality.tier_migrations)
