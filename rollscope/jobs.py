@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rollscope.config import DEFAULTS, Params
-from rollscope.plans import funnels, quality, report, supply, volume
+from rollscope.plans import funnels, ingest, quality, report, supply, volume
+from rollscope.session import new_run_folder
 from rollscope.sources.tables import Tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -44,6 +45,16 @@ def _on_costs(fn: Callable[[DataFrame, Params], DataFrame]) -> Job:
     return run
 
 
+def _writing(fn: Callable[[Tables, str, Params], DataFrame]) -> Job:
+    """A job that writes under a fresh folder of the shared root and returns what it read back."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, p: Params = DEFAULTS) -> DataFrame:
+        return fn(Tables.parquet(spark, root), new_run_folder(spark, fn.__name__), p)
+
+    return run
+
+
 # Funnels.
 monthly_funnel = _on_tables(funnels.monthly_funnel)
 seller_outcomes = _on_tables(funnels.seller_outcomes)
@@ -113,3 +124,10 @@ duplicate_rows_report = _on_tables(quality.duplicate_rows_report)
 invalid_seller_refs = _on_tables(quality.invalid_seller_refs)
 snapshot_conflicts = _on_tables(quality.snapshot_conflicts)
 tier_migrations = _on_tables(quality.tier_migrations)
+
+# Ingest.
+ingest_contacts = _writing(ingest.ingest_contacts)
+ingest_service_orders = _writing(ingest.ingest_service_orders)
+ingest_seller_segments = _writing(ingest.ingest_seller_segments)
+ingest_stock_readings = _writing(ingest.ingest_stock_readings)
+ingest_payments = _writing(ingest.ingest_payments)
