@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rollscope.config import DEFAULTS, Params
-from rollscope.plans import funnels, ingest, quality, report, supply, volume
+from rollscope.plans import funnels, history, ingest, quality, report, supply, volume
 from rollscope.session import new_run_folder
 from rollscope.sources.tables import Tables
 
@@ -131,3 +131,9 @@ ingest_service_orders = _writing(ingest.ingest_service_orders)
 ingest_seller_segments = _writing(ingest.ingest_seller_segments)
 ingest_stock_readings = _writing(ingest.ingest_stock_readings)
 ingest_payments = _writing(ingest.ingest_payments)
+
+# Keyed and incremental tables, and the published report.
+contacts_upsert = _writing(history.contacts_upsert)
+segment_history = _writing(history.write_segment_history)
+daily_partition_refresh = _writing(history.daily_partition_refresh)
+publish_report = _writing(history.publish_report)

@@ -35,3 +35,68 @@ def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet", schema=No
 
 def dataset_path(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
+
+
+BATCH_COL = "_batch"
+
+
+def write_batch(
+    df: DataFrame,
+    path: str,
+    batch: int | None = None,
+    partition_by: list[str] | None = None,
+    batch_from: str | None = None,
+) -> None:
+    """Write batches of a keyed table, each as its own ``_batch=<n>`` partition.
+
+    The batch number is ``batch`` for the whole frame, or the value of column
+    ``batch_from`` per row (several batches in one commit). Rewriting a batch
+    replaces only its partition (dynamic overwrite), so applying a batch twice
+    leaves the table as it was.
+    """
+    from pyspark.sql import functions as F
+
+    if batch_from is not None:
+        df = df.withColumnRenamed(batch_from, BATCH_COL)
+    else:
+        df = df.withColumn(BATCH_COL, F.lit(int(batch)).cast("long"))
+    parts = [BATCH_COL, *(partition_by or [])]
+    (
+        df.sortWithinPartitions(*parts)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .parquet(path)
+    )
+
+
+def read_keyed(spark: SparkSession, path: str, keys: list[str], *, keep: str = "last", order: list[str] | None = None) -> DataFrame:
+    """Current rows of a batch-partitioned keyed table: one row per key.
+
+    ``keep="last"`` takes a key's row from its latest batch (upsert);
+    ``keep="first"`` from its earliest (insert if absent). ``order`` breaks ties
+    inside a batch. One partial-aggregated ``max``/``min`` of a struct per key.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(path)
+    rest = [c for c in raw.columns if c not in keys and c != BATCH_COL]
+    lead = [BATCH_COL, *(order or [])]
+    pick = F.max if keep == "last" else F.min
+    s = F.struct(*lead, *[c for c in rest if c not in lead])
+    return raw.groupBy(*keys).agg(pick(s).alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
+def write_marker(spark: SparkSession, path: str, value: str) -> None:
+    """Record a small progress value (one row) at ``path``, replacing the previous one."""
+    spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The value recorded by :func:`write_marker`, or None if nothing was recorded."""
+    try:
+        rows = spark.read.parquet(path).collect()
+    except Exception:
+        # Nothing recorded yet: the folder does not exist.
+        return None
+    return rows[0]["value"] if rows else None
