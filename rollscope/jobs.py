@@ -17,6 +17,7 @@ from rollscope.config import DEFAULTS, Params
 from rollscope.plans import funnels, history, ingest, quality, report, supply, volume
 from rollscope.session import new_run_folder
 from rollscope.sources.tables import Tables
+from rollscope.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -137,3 +138,23 @@ contacts_upsert = _writing(history.contacts_upsert)
 segment_history = _writing(history.write_segment_history)
 daily_partition_refresh = _writing(history.daily_partition_refresh)
 publish_report = _writing(history.publish_report)
+
+
+def _streaming(fn: Callable[..., DataFrame]) -> Job:
+    """A streaming job run over everything available, with state in a fresh shared folder."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, p: Params = DEFAULTS) -> DataFrame:
+        return fn(spark, root, new_run_folder(spark, fn.__name__), p)
+
+    return run
+
+
+# Streams.
+stream_contact_dedup = _streaming(streams.stream_contact_dedup)
+stream_daily_conversion = _streaming(streams.stream_daily_conversion)
+stream_monthly_volume = _streaming(streams.stream_monthly_volume)
+stream_emergency_orders = _streaming(streams.stream_emergency_orders)
+stream_late_arrivals = _streaming(streams.stream_late_arrivals)
+stream_hourly_contacts = _streaming(streams.stream_hourly_contacts)
+stream_shipment_status = _streaming(streams.stream_shipment_status)
