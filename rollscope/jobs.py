@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rollscope.config import DEFAULTS, Params
-from rollscope.plans import funnels, history, ingest, quality, report, supply, volume
+from rollscope.plans import funnels, history, ingest, models, quality, report, supply, volume
 from rollscope.session import new_run_folder
 from rollscope.sources.tables import Tables
 from rollscope.streaming import jobs as streams
@@ -158,3 +158,8 @@ stream_emergency_orders = _streaming(streams.stream_emergency_orders)
 stream_late_arrivals = _streaming(streams.stream_late_arrivals)
 stream_hourly_contacts = _streaming(streams.stream_hourly_contacts)
 stream_shipment_status = _streaming(streams.stream_shipment_status)
+
+# Models.
+conversion_propensity_model = _on_tables(models.conversion_propensity_model)
+volume_drop_model = _on_tables(models.volume_drop_model)
+emergency_demand_forecast = _on_tables(models.emergency_demand_forecast)
