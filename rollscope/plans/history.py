@@ -175,12 +175,13 @@ def publish_report(t: Tables, out: str, p: Params = DEFAULTS, fmt: str = "parque
     """Write each report dataset to its own folder, read it back and check its row count.
 
     Each dataset is persisted while it is written and counted, so it is
-    computed once; the small scorecard feeding two datasets is persisted for
-    the whole run. A rerun overwrites the folders.
+    computed once; the small scorecard is persisted for the whole run and
+    feeds four datasets (its per-tier emergency cost is the cost input of
+    the projection and the savings). A rerun overwrites the folders.
     """
     spark = t.spark
     scorecard = report.segment_scorecard(t, p).persist()
-    costs = report.merged_emergency_cost(t, p)
+    costs = scorecard.select("sub_segment", "emergency_orders", "emergency_cost_usd")
     datasets = {
         "scorecard_totals": report.scorecard_totals(scorecard),
         "headline_kpis": report.headline_kpis(scorecard, p),

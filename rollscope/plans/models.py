@@ -3,7 +3,8 @@
 Training runs on Spark MLlib (distributed L-BFGS logistic regression), on
 features built with DataFrame expressions. Rows are split into training and
 held-out sets by a hash of their id, so the split is the same on every run
-and every copy of a row falls on the same side.
+and every copy of a row falls on the same side. Features are computed once
+and checkpointed before training reads them repeatedly.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from rollscope.config import DEFAULTS, Params
 from rollscope.operators.scopes import emergency_orders
 from rollscope.plans.funnels import converted_contacts, tiered
 from rollscope.plans.volume import no_order_cohort, paying_rows
+from rollscope.session import shared_root
 from rollscope.sources.tables import Tables
 
 
@@ -29,12 +31,27 @@ def holdout(col: str, share_pct: int = 20):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(100)) < F.lit(share_pct)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the session's checkpoint folder, its lineage cut.
+
+    Training passes over its rows many times (category indexing, every
+    optimizer iteration, then scoring). Reading the written rows back keeps
+    each pass from recomputing the joins behind them, and a lost executor
+    re-reads files instead of replaying the whole lineage.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _logistic(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in categorical]
+    # One indexer over all categorical columns counts their values in a single pass.
+    idx = StringIndexer(
+        inputCols=categorical, outputCols=[f"{c}_i" for c in categorical], handleInvalid="keep"
+    )
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical])
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in categorical] + numeric, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def propensity_features(t: Tables, p: Params = DEFAULTS) -> DataFrame:
@@ -56,7 +73,7 @@ def conversion_propensity_model(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     training chats; ``held_out`` marks the chats kept out of training, on which
     its accuracy is measured.
     """
-    feats = propensity_features(t, p).withColumn("held_out", holdout("contact_id"))
+    feats = materialized(propensity_features(t, p).withColumn("held_out", holdout("contact_id")))
     model = _logistic(["site", "sub_segment", "hour", "weekday"], [], "label").fit(feats.filter(~F.col("held_out")))
     scored = model.transform(feats)
     return scored.select(
@@ -103,7 +120,7 @@ def volume_drop_model(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     Sellers with base-month volume are scored; a fall is next-month volume
     below 90% of the base month. Trained on the sellers not ``held_out``.
     """
-    feats = volume_drop_features(t, p).withColumn("held_out", holdout("seller_id"))
+    feats = materialized(volume_drop_features(t, p).withColumn("held_out", holdout("seller_id")))
     model = _logistic(["site", "sub_segment"], ["log_base", "log_prior"], "label").fit(feats.filter(~F.col("held_out")))
     return model.transform(feats).select(
         "seller_id",

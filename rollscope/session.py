@@ -27,6 +27,11 @@ SESSION_CONF = {
 }
 
 
+# Session key holding the private shared folder of a local session that has no
+# spark.checkpoint.dir.
+LOCAL_ROOT_KEY = "rollscope.local.shared.dir"
+
+
 def build_session(
     app: str = "rollscope", master: str | None = None, shuffle_partitions: int | None = None
 ) -> SparkSession:
@@ -46,18 +51,23 @@ def build_session(
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: ``spark.checkpoint.dir``.
 
-    A local-mode session without the setting gets a new private folder; a
-    cluster session without it is an error, since a machine-local folder would
-    not survive the loss of an executor.
+    A local-mode session without the setting gets a new private folder, which
+    also becomes its checkpoint folder; a cluster session without it is an
+    error, since a machine-local folder would not survive the loss of an
+    executor. ``spark.checkpoint.dir`` cannot change in a running session, so
+    the private folder is remembered under :data:`LOCAL_ROOT_KEY`.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
+    own = spark.conf.get(LOCAL_ROOT_KEY, None)
+    if own:
+        return own
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for jobs that persist data")
     root = tempfile.mkdtemp(prefix="rollscope-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    spark.conf.set(LOCAL_ROOT_KEY, root)
+    spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
     return root
 
 
