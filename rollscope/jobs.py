@@ -76,10 +76,13 @@ outcome_counts_by_tier = _on_tables(funnels.outcome_counts_by_tier)
 sampled_funnel_estimate = _on_tables(funnels.sampled_funnel_estimate)
 approx_contacting_sellers = _on_tables(funnels.approx_contacting_sellers)
 daily_funnel = _on_tables(funnels.daily_funnel)
+order_lead_time = _on_tables(funnels.order_lead_time)
+seller_contact_frequency = _on_tables(funnels.seller_contact_frequency)
 
 # Orders, shipments, stock and emergency cost.
 portal_delivery_rate = _on_tables(supply.portal_delivery_rate)
 stock_at_order = _on_tables(supply.stock_at_order)
+stock_at_emergency = _on_tables(supply.stock_at_emergency)
 stock_histogram = _on_tables(supply.stock_histogram)
 approx_stock_quantiles = _on_tables(supply.approx_stock_quantiles)
 emergency_cost = _on_tables(supply.emergency_cost)

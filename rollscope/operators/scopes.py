@@ -110,6 +110,11 @@ def emergency_orders(orders: DataFrame, p: Params) -> DataFrame:
     return _orders(orders, cond, p, True)
 
 
+def known_seller_orders(orders: DataFrame, p: Params) -> DataFrame:
+    """Paper-roll orders of the sites and period from a known, not excluded seller, any class."""
+    return _orders(orders, F.lit(True), p, True)
+
+
 def paper_roll_orders(orders: DataFrame, p: Params) -> DataFrame:
     """All paper-roll orders of the sites and period, whatever their seller reference."""
     df = orders.filter((F.col("flow_type") == F.lit(p.flow_type)) & F.col("site").isin(list(p.sites)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollscope.config import DEFAULTS, Params
-from rollscope.functions.exprs import month_key, percent, round_half_up
+from rollscope.functions.exprs import calendar_day, month_key, percent, round_half_up
 from rollscope.operators.aggregates import stage_counts
 from rollscope.operators.matching import (
     DAY_KEY,
@@ -436,6 +436,103 @@ def approx_contacting_sellers(t: Tables, p: Params = DEFAULTS, rsd: float = 0.01
     )
 
 
+def order_lead_time(t: Tables, p: Params = DEFAULTS) -> DataFrame:
+    """Per merged tier: whether converted chats came before or after their day's chat orders.
+
+    A chat is a distinct (chat id, seller, site) opened at its earliest time.
+    For each converted chat, ``after_only`` means every same-day chat order
+    came at or after the chat (the chat may have led to the order),
+    ``before_only`` that all came before it (the seller had already ordered),
+    ``both_sides`` that there were orders on both sides. For ``after_only``
+    chats the whole minutes from the chat to the first order give an exact
+    median and 90th percentile.
+
+    Orders are reduced to the first and last order time per (seller, site,
+    day) before they meet chats, so chats are never paired with individual
+    orders. Lead times are whole minutes below a day, so the exact
+    percentile's value counts stay bounded per group.
+    """
+    chats = (
+        topic_contacts(t.contacts, p)
+        .groupBy("contact_id", *SELLER_KEY)
+        .agg(F.min("created_ts").alias("created_ts"))
+        .withColumn("day", calendar_day("created_ts"))
+    )
+    orders = (
+        chat_orders(t.service_orders, p)
+        .groupBy(*DAY_KEY)
+        .agg(F.min("requested_ts").alias("first_order_ts"), F.max("requested_ts").alias("last_order_ts"))
+    )
+    matched = chats.join(orders, DAY_KEY, "inner")
+    after = F.col("first_order_ts") >= F.col("created_ts")
+    before = F.col("last_order_ts") < F.col("created_ts")
+    lead = F.when(after, F.timestamp_diff("MINUTE", F.col("created_ts"), F.col("first_order_ts")))
+    rows = tiered(matched.withColumn("lead_min", lead), t, p, regroup=True)
+    return (
+        rows.groupBy("sub_segment")
+        .agg(
+            F.count(F.lit(1)).alias("converted_contacts"),
+            F.count_if(after).cast("bigint").alias("after_only"),
+            F.count_if(before).cast("bigint").alias("before_only"),
+            F.count_if(~after & ~before).cast("bigint").alias("both_sides"),
+            F.percentile("lead_min", F.lit(0.5)).alias("median_lead_min"),
+            F.percentile("lead_min", F.lit(0.9)).alias("p90_lead_min"),
+        )
+        .withColumn("after_only_pct", percent("after_only", "converted_contacts"))
+        .select(
+            "sub_segment",
+            "converted_contacts",
+            "after_only",
+            "before_only",
+            "both_sides",
+            "after_only_pct",
+            "median_lead_min",
+            "p90_lead_min",
+        )
+    )
+
+
+def seller_contact_frequency(t: Tables, p: Params = DEFAULTS, repeat_at: int = 3) -> DataFrame:
+    """Per month and merged tier: how often each contacting seller opens an in-scope chat.
+
+    A seller is a (seller, site); chats are distinct chat ids. ``repeat_sellers``
+    opened at least ``repeat_at`` chats in the month, ``max_chats`` is the most
+    chats of one seller. Distinct chats are counted in two levels (per seller,
+    month and chat id, then per seller and month), so a very active seller is
+    combined map-side instead of landing whole in one task.
+    """
+    per_seller = (
+        topic_contacts(t.contacts, p)
+        .select(*SELLER_KEY, month_key("created_ts").alias("month"), "contact_id")
+        .distinct()
+        .groupBy(*SELLER_KEY, "month")
+        .agg(F.count(F.lit(1)).alias("chats"))
+    )
+    lookup = tier_lookup(active_snapshot(t.seller_segments, p), p, regroup=True)
+    rows = attach_tier(per_seller, lookup, p, regroup=True)
+    return (
+        rows.groupBy("month", "sub_segment")
+        .agg(
+            F.count(F.lit(1)).alias("contacting_sellers"),
+            F.sum("chats").cast("bigint").alias("chats"),
+            F.count_if(F.col("chats") >= F.lit(repeat_at)).cast("bigint").alias("repeat_sellers"),
+            F.max("chats").alias("max_chats"),
+        )
+        .withColumn("chats_per_seller", F.col("chats") / F.col("contacting_sellers"))
+        .withColumn("repeat_seller_pct", percent("repeat_sellers", "contacting_sellers"))
+        .select(
+            "month",
+            "sub_segment",
+            "contacting_sellers",
+            "chats",
+            "chats_per_seller",
+            "repeat_sellers",
+            "repeat_seller_pct",
+            "max_chats",
+        )
+    )
+
+
 __all__ = [
     "approx_contacting_sellers",
     "contact_order_reconciliation",
@@ -449,10 +546,12 @@ __all__ = [
     "monthly_funnel",
     "next_day_orders",
     "order_attribution",
+    "order_lead_time",
     "outcome_counts_by_tier",
     "repeat_blocked_sellers",
     "same_day_pairs",
     "sampled_funnel_estimate",
+    "seller_contact_frequency",
     "seller_contact_summary",
     "seller_outcomes",
     "site_month_funnel",

@@ -17,6 +17,7 @@ from rollscope.functions.exprs import month_key, parse_stock_pct, percent, regro
 from rollscope.operators.matching import (
     DAY_KEY,
     SELLER_KEY,
+    attach_tier,
     attach_tier_weights,
     flag_by_key,
     snapshot_weights,
@@ -26,6 +27,7 @@ from rollscope.operators.scopes import (
     active_snapshot,
     chat_orders,
     emergency_orders,
+    known_seller_orders,
     paper_roll_orders,
     portal_orders,
     topic_contacts,
@@ -264,6 +266,55 @@ def emergency_repeat_sellers(t: Tables, p: Params = DEFAULTS, min_orders: int =
     )
 
 
+def stock_at_emergency(t: Tables, p: Params = DEFAULTS, low_at: float = 20.0) -> DataFrame:
+    """Per merged tier: paper stock at ordering time of emergency agent orders against all other orders.
+
+    An order is a distinct (order id, seller, site, shipping number) among the
+    paper-roll orders of known sellers; its stock is the mean readable reading
+    of its shipping number (NULL without one). For emergency agent orders and
+    for the other paper-roll orders separately: orders, orders with a stock,
+    their mean stock and the share of them below ``low_at`` percent.
+
+    Readings collapse to one value per shipping number and orders to sums per
+    (seller, site, kind) before the tier join, so neither side fans out and a
+    very active seller is combined map-side.
+    """
+    stock = t.stock_readings.groupBy("shipping_number").agg(F.avg(parse_stock_pct("stock_pct")).alias("stock"))
+    emergency = (F.col("call_center") == F.lit(p.emergency_center)) & (F.col("request_type") == F.lit(p.emergency_type))
+    orders = (
+        known_seller_orders(t.service_orders, p)
+        .select("order_id", *SELLER_KEY, "shipping_number", F.coalesce(emergency, F.lit(False)).alias("emergency"))
+        .distinct()
+    )
+    with_stock = (
+        orders.filter(F.col("shipping_number").isNotNull())
+        .join(stock, "shipping_number", "left")
+        .unionByName(orders.filter(F.col("shipping_number").isNull()).withColumn("stock", F.lit(None).cast("double")))
+    )
+    per_seller = with_stock.groupBy(*SELLER_KEY, "emergency").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("stock").alias("n_read"),
+        F.sum("stock").alias("s"),
+        F.count_if(F.col("stock") < F.lit(low_at)).alias("n_low"),
+    )
+    lookup = tier_lookup(active_snapshot(t.seller_segments, p), p, regroup=True)
+    rows = attach_tier(per_seller, lookup, p, regroup=True)
+
+    def side(flag, prefix: str) -> list:
+        def total(c: str):
+            return F.sum(F.when(flag, F.col(c)).otherwise(F.lit(0))).cast("bigint")
+
+        read = total("n_read")
+        return [
+            total("n").alias(f"{prefix}_orders"),
+            read.alias(f"{prefix}_read"),
+            F.try_divide(F.sum(F.when(flag, F.col("s"))), read.cast("double")).alias(f"{prefix}_avg_stock_pct"),
+            percent(total("n_low"), read).alias(f"{prefix}_low_stock_pct"),
+        ]
+
+    return rows.groupBy("sub_segment").agg(*side(F.col("emergency"), "emergency"), *side(~F.col("emergency"), "other"))
+
+
 def normalized_status(col: str = "status"):
     """Status with surrounding spaces removed and lower-cased."""
     return F.lower(F.trim(F.col(col)))

@@ -134,3 +134,34 @@ def test_empty_scorecard_has_no_total_row(spark, t):
     assert report.scorecard_totals(empty).count() == 0
     (k,) = report.headline_kpis(empty, P).collect()
     assert k.emergency_orders == 0 and k.pooled_conversion_pct is None
+
+
+def test_order_lead_time_splits_chats_by_order_side(t):
+    # Chats 1 and 2 come after seller 1's 08:00 order; chat 11 is an hour
+    # before its first order; chat 5 two hours before seller 3's order. Chat 3
+    # only has an order after midnight, so it is not converted.
+    got = {r.sub_segment: tuple(r)[1:] for r in funnels.order_lead_time(t, P).collect()}
+    assert got["SMB"] == pytest.approx((3, 1, 2, 0, 100 / 3, 60.0, 60.0))
+    assert got["LM"] == (1, 1, 0, 0, 100.0, 120.0, 120.0)
+    assert set(got) == {"SMB", "LM"}
+
+
+def test_seller_contact_frequency_counts_per_seller_and_site(t):
+    got = {(r.month, r.sub_segment): r for r in funnels.seller_contact_frequency(t, P).collect()}
+    # Seller 1 opened three April chats; seller 4 counts once per site, both
+    # in the catch-all tier (inactive on MLB, no row on MLA).
+    smb = got[("2026-04", "SMB")]
+    assert (smb.contacting_sellers, smb.chats, smb.repeat_sellers, smb.max_chats) == (2, 4, 1, 3)
+    lolo = got[("2026-04", "LOLO")]
+    assert (lolo.contacting_sellers, lolo.chats, lolo.repeat_sellers, lolo.max_chats) == (3, 3, 0, 1)
+    assert got[("2026-05", "SMB")].chats == 1
+    assert set(got) == {("2026-04", "SMB"), ("2026-04", "LM"), ("2026-04", "LOLO"), ("2026-05", "SMB")}
+
+
+def test_stock_at_emergency_compares_order_kinds(t):
+    got = {r.sub_segment: tuple(r)[1:] for r in supply.stock_at_emergency(t, P, low_at=50.0).collect()}
+    # Seller 2's emergency order has no shipment; the other SMB orders have
+    # readings 30 and 90 on two of six orders.
+    assert got["SMB"] == (1, 0, None, None, 6, 2, 60.0, 50.0)
+    assert got["HILO"] == (1, 0, None, None, 1, 0, None, None)
+    assert got["LM"] == (0, 0, None, None, 1, 0, None, None)
