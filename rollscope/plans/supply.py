@@ -172,20 +172,28 @@ def stock_histogram(t: Tables, p: Params = DEFAULTS, width: int = 10) -> DataFra
     return agg.groupBy("sub_segment", b.alias("bin")).agg(F.sum("w").cast("bigint").alias("readings"))
 
 
-def approx_stock_quantiles(t: Tables, p: Params = DEFAULTS, accuracy: int = 10000) -> DataFrame:
+def approx_stock_quantiles(t: Tables, p: Params = DEFAULTS, quantiles: tuple[float, float] = (0.5, 0.9)) -> DataFrame:
     """Median and 90th percentile of weighted stock readings per merged tier.
 
-    Weighted values are expanded to their multiplicity (the rows a row-level
-    join would have produced) and summarised with ``percentile_approx``,
-    whose rank error is at most ``1 / accuracy``.
+    The readings are the weighted rows a row-level chat x order x snapshot x
+    reading join would make. Rather than expanding them, each tier's distinct
+    stock values are ordered with their weights summed cumulatively, and a
+    quantile ``q`` is the smallest value whose cumulative weight reaches
+    ``q * readings``: the reading of rank ``ceil(q * readings)``, exact, with
+    no rows materialised. The window per tier holds one row per distinct
+    stock value, whose number is bounded by the reading precision, not by the
+    data size.
     """
-    agg = _stock_pairs(t, p, regroup=True, by_value=True)
-    rows = agg.select("sub_segment", "stock", F.explode(F.sequence(F.lit(1), F.col("w").cast("int"))).alias("_i"))
-    q = F.percentile_approx("stock", [0.5, 0.9], accuracy)
-    return (
-        rows.groupBy("sub_segment")
-        .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
-        .select("sub_segment", "readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+    agg = _stock_pairs(t, p, regroup=True, by_value=True).filter(F.col("w") > 0)
+    by_value = Window.partitionBy("sub_segment").orderBy("stock")
+    ranked = agg.withColumn("cum", F.sum("w").over(by_value.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "n", F.sum("w").over(Window.partitionBy("sub_segment"))
+    )
+    lo, hi = quantiles
+    return ranked.groupBy("sub_segment").agg(
+        F.max("n").cast("bigint").alias("readings"),
+        F.min(F.when(F.col("cum") >= F.col("n") * F.lit(lo), F.col("stock"))).alias("p50"),
+        F.min(F.when(F.col("cum") >= F.col("n") * F.lit(hi), F.col("stock"))).alias("p90"),
     )
 
 
