@@ -83,6 +83,8 @@ seller_contact_frequency = _on_tables(funnels.seller_contact_frequency)
 portal_delivery_rate = _on_tables(supply.portal_delivery_rate)
 stock_at_order = _on_tables(supply.stock_at_order)
 stock_at_emergency = _on_tables(supply.stock_at_emergency)
+shipment_lead_time = _on_tables(supply.shipment_lead_time)
+emergency_after_blocked_chat = _on_tables(supply.emergency_after_blocked_chat)
 stock_histogram = _on_tables(supply.stock_histogram)
 approx_stock_quantiles = _on_tables(supply.approx_stock_quantiles)
 emergency_cost = _on_tables(supply.emergency_cost)

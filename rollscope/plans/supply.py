@@ -32,6 +32,7 @@ from rollscope.operators.scopes import (
     portal_orders,
     topic_contacts,
 )
+from rollscope.plans.funnels import converted_contacts
 from rollscope.sources.tables import Tables
 
 
@@ -274,6 +275,12 @@ def emergency_repeat_sellers(t: Tables, p: Params = DEFAULTS, min_orders: int =
     )
 
 
+def _order_kind(p: Params):
+    """``emergency`` for emergency agent orders, else ``other`` (a NULL request type is other)."""
+    emergency = (F.col("call_center") == F.lit(p.emergency_center)) & (F.col("request_type") == F.lit(p.emergency_type))
+    return F.when(F.coalesce(emergency, F.lit(False)), F.lit("emergency")).otherwise(F.lit("other"))
+
+
 def stock_at_emergency(t: Tables, p: Params = DEFAULTS, low_at: float = 20.0) -> DataFrame:
     """Per merged tier: paper stock at ordering time of emergency agent orders against all other orders.
 
@@ -288,10 +295,9 @@ def stock_at_emergency(t: Tables, p: Params = DEFAULTS, low_at: float = 20.0) ->
     very active seller is combined map-side.
     """
     stock = t.stock_readings.groupBy("shipping_number").agg(F.avg(parse_stock_pct("stock_pct")).alias("stock"))
-    emergency = (F.col("call_center") == F.lit(p.emergency_center)) & (F.col("request_type") == F.lit(p.emergency_type))
     orders = (
         known_seller_orders(t.service_orders, p)
-        .select("order_id", *SELLER_KEY, "shipping_number", F.coalesce(emergency, F.lit(False)).alias("emergency"))
+        .select("order_id", *SELLER_KEY, "shipping_number", (_order_kind(p) == F.lit("emergency")).alias("emergency"))
         .distinct()
     )
     with_stock = (
@@ -323,6 +329,94 @@ def stock_at_emergency(t: Tables, p: Params = DEFAULTS, low_at: float = 20.0) ->
     return rows.groupBy("sub_segment").agg(*side(F.col("emergency"), "emergency"), *side(~F.col("emergency"), "other"))
 
 
+def shipment_lead_time(t: Tables, p: Params = DEFAULTS) -> DataFrame:
+    """Per merged tier and order kind: how long paper-roll orders take to be delivered.
+
+    An order is a distinct (order id, seller, site, time, shipping number)
+    among the paper-roll orders of known sellers; its delivery time is the
+    first delivered status of its shipping number. Per tier and kind
+    (``emergency`` agent orders or ``other``): orders, orders with a shipping
+    number, delivered orders, and the exact median and 90th percentile of
+    whole hours from order to delivery.
+
+    Shipments collapse to one delivery time per shipping number before the
+    join, so an order never meets more than one row; whole hours are bounded
+    by the time span, which keeps the exact percentile's value counts small.
+    """
+    delivered = (
+        t.shipments.filter(F.upper(F.col("status")) == F.lit(p.delivered_status))
+        .groupBy("shipping_number")
+        .agg(F.min("status_ts").alias("delivered_ts"))
+    )
+    orders = (
+        known_seller_orders(t.service_orders, p)
+        .select("order_id", *SELLER_KEY, "requested_ts", "shipping_number", _order_kind(p).alias("kind"))
+        .distinct()
+    )
+    with_delivery = (
+        orders.filter(F.col("shipping_number").isNotNull())
+        .join(delivered, "shipping_number", "left")
+        .unionByName(
+            orders.filter(F.col("shipping_number").isNull()).withColumn(
+                "delivered_ts", F.lit(None).cast(orders.schema["requested_ts"].dataType)
+            )
+        )
+        .withColumn("hours", F.timestamp_diff("HOUR", F.col("requested_ts"), F.col("delivered_ts")))
+    )
+    lookup = tier_lookup(active_snapshot(t.seller_segments, p), p, regroup=True)
+    rows = attach_tier(with_delivery, lookup, p, regroup=True)
+    return rows.groupBy("sub_segment", "kind").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("shipping_number").alias("shipped"),
+        F.count("delivered_ts").alias("delivered"),
+        F.percentile("hours", F.lit(0.5)).alias("median_hours"),
+        F.percentile("hours", F.lit(0.9)).alias("p90_hours"),
+    )
+
+
+def emergency_after_blocked_chat(t: Tables, p: Params = DEFAULTS, window_days: int = 3) -> DataFrame:
+    """Per merged tier: emergency agent orders that follow an in-scope chat which ended without an order.
+
+    An emergency order (distinct id, seller, site and time) follows a blocked
+    chat when its seller and site had an unconverted in-scope chat on the
+    order's day or up to ``window_days`` days before: work the chat channel
+    did not absorb. Returns emergency orders, those after a blocked chat,
+    their share and their cost.
+
+    Each order is expanded to its ``window_days + 1`` candidate days and
+    left-joined to the distinct blocked chat days, an exact interval test
+    whose size grows with the orders, never with chats times orders.
+    """
+    blocked = (
+        converted_contacts(t, p)
+        .filter(~F.col("converted"))
+        .select(*DAY_KEY)
+        .distinct()
+        .withColumn("hit", F.lit(True))
+    )
+    orders = emergency_orders(t.service_orders, p).select("order_id", *SELLER_KEY, "requested_ts", "day").distinct()
+    order_key = ["order_id", *SELLER_KEY, "requested_ts"]
+    candidates = orders.select(
+        *order_key, F.explode(F.sequence(F.date_sub(F.col("day"), window_days), F.col("day"))).alias("day")
+    )
+    flagged = (
+        candidates.join(blocked, DAY_KEY, "left")
+        .groupBy(*order_key)
+        .agg(F.max(F.coalesce(F.col("hit"), F.lit(False))).alias("after_blocked"))
+    )
+    lookup = tier_lookup(active_snapshot(t.seller_segments, p), p, regroup=True)
+    rows = attach_tier(flagged, lookup, p, regroup=True)
+    return (
+        rows.groupBy("sub_segment")
+        .agg(
+            F.count(F.lit(1)).alias("emergency_orders"),
+            F.count_if(F.col("after_blocked")).cast("bigint").alias("after_blocked_chat"),
+        )
+        .withColumn("after_blocked_pct", percent("after_blocked_chat", "emergency_orders"))
+        .withColumn("after_blocked_cost_usd", F.col("after_blocked_chat") * F.lit(p.unit_cost_usd))
+    )
+
+
 def normalized_status(col: str = "status"):
     """Status with surrounding spaces removed and lower-cased."""
     return F.lower(F.trim(F.col(col)))

@@ -165,3 +165,22 @@ def test_stock_at_emergency_compares_order_kinds(t):
     assert got["SMB"] == (1, 0, None, None, 6, 2, 60.0, 50.0)
     assert got["HILO"] == (1, 0, None, None, 1, 0, None, None)
     assert got["LM"] == (0, 0, None, None, 1, 0, None, None)
+
+
+def test_shipment_lead_time_uses_first_delivered_status(t):
+    got = {(r.sub_segment, r.kind): tuple(r)[2:] for r in supply.shipment_lead_time(t, P).collect()}
+    # Orders 101 (S1) and 108 (S8) are delivered on 20 April at noon, 244 and
+    # 96 hours after they were placed; S6 has no shipment rows.
+    assert got[("SMB", "other")] == pytest.approx((6, 3, 2, 170.0, 229.2))
+    assert got[("SMB", "emergency")] == (1, 0, 0, None, None)
+    assert got[("LM", "other")] == (1, 1, 0, None, None)
+    assert set(got) == {("SMB", "other"), ("SMB", "emergency"), ("LM", "other"), ("HILO", "other"), ("HILO", "emergency")}
+
+
+def test_emergency_after_blocked_chat_looks_back_window_days(t):
+    # Seller 2's blocked chat on 11 April is seven days before its emergency
+    # order of 18 April; seller 5 never chatted.
+    short = {r.sub_segment: tuple(r)[1:] for r in supply.emergency_after_blocked_chat(t, P).collect()}
+    assert short == {"SMB": (1, 0, 0.0, 0.0), "HILO": (1, 0, 0.0, 0.0)}
+    wide = {r.sub_segment: tuple(r)[1:] for r in supply.emergency_after_blocked_chat(t, P, window_days=7).collect()}
+    assert wide == {"SMB": (1, 1, 100.0, 4.5), "HILO": (1, 0, 0.0, 0.0)}
