@@ -58,3 +58,15 @@ def test_segment_history_merge_is_idempotent(t):
     a = rows(history.write_segment_history(t, out))
     b = rows(history.write_segment_history(t, out))
     assert a == b == rows(history.segment_history(t))
+
+
+def test_stream_conversion_over_many_batches_matches_one_batch(spark, root):
+    # Split chats and orders into several files each and take one file of each
+    # per micro-batch, so orders often arrive in a later batch than their chats.
+    split = fresh()
+    for table, files in (("contacts", 5), ("service_orders", 3)):
+        src = spark.read.parquet(os.path.join(root, f"{table}.parquet"))
+        src.repartition(files).write.parquet(os.path.join(split, f"{table}.parquet"))
+    many = rows(streams.stream_daily_conversion(spark, split, fresh(), max_files=1))
+    one = rows(streams.stream_daily_conversion(spark, root, fresh()))
+    assert many == one and one
