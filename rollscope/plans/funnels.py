@@ -383,9 +383,11 @@ def contact_order_reconciliation(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     )
     chat_days = topic_contacts(t.contacts, p).select(*DAY_KEY).distinct().withColumn("matched", F.lit(True))
     orders = chat_orders(t.service_orders, p).join(chat_days, DAY_KEY, "left")
-    placed = orders.groupBy(month_key("requested_ts").alias("month")).agg(
-        F.count_distinct("order_id").alias("chat_orders"),
-        F.count_distinct(F.when(F.col("matched").isNull(), F.col("order_id"))).alias("unmatched_orders"),
+    flagged = orders.select(
+        month_key("requested_ts").alias("month"), "order_id", F.col("matched").isNull().alias("unmatched_orders")
+    )
+    placed = stage_counts(flagged, ["month"], ("unmatched_orders",), id_col="order_id").withColumnRenamed(
+        "contacts", "chat_orders"
     )
     return converted.join(placed, "month", "full").select(
         "month",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rollscope.config import DEFAULTS, Params
 from rollscope.functions.exprs import month_key, parse_stock_pct, percent, regroup_tier, round_half_up
+from rollscope.operators.aggregates import stage_counts
 from rollscope.operators.matching import (
     DAY_KEY,
     SELLER_KEY,
@@ -464,12 +465,14 @@ def orders_without_shipment(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     """Paper-roll orders per channel without a shipping number, or whose number has no shipment."""
     known = t.shipments.select("shipping_number").distinct().withColumn("_ship", F.lit(True))
     orders = flag_by_key(paper_roll_orders(t.service_orders, p), known, "shipping_number", "_ship")
-    return orders.groupBy("channel").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(F.when(F.col("shipping_number").isNull(), F.col("order_id"))).alias("no_number"),
-        F.count_distinct(
-            F.when(F.col("shipping_number").isNotNull() & ~F.col("_ship"), F.col("order_id"))
-        ).alias("no_shipment"),
+    flagged = orders.select(
+        "channel",
+        "order_id",
+        F.col("shipping_number").isNull().alias("no_number"),
+        (F.col("shipping_number").isNotNull() & ~F.col("_ship")).alias("no_shipment"),
+    )
+    return stage_counts(flagged, ["channel"], ("no_number", "no_shipment"), id_col="order_id").select(
+        "channel", F.col("contacts").alias("orders"), "no_number", "no_shipment"
     )
 
 
@@ -487,13 +490,10 @@ def order_channel_mix(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     counts = (
         paper_roll_orders(t.service_orders, p)
         .withColumn("month", month_key("requested_ts"))
-        .groupBy("month", "channel", "call_center")
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct(F.when(F.col("request_type") == F.lit(p.emergency_type), F.col("order_id"))).alias(
-                "emergency"
-            ),
-        )
+        .withColumn("emergency", F.col("request_type") == F.lit(p.emergency_type))
+    )
+    counts = stage_counts(counts, ["month", "channel", "call_center"], ("emergency",), id_col="order_id").select(
+        "month", "channel", "call_center", F.col("contacts").alias("orders"), "emergency"
     )
     month_total = F.sum("orders").over(Window.partitionBy("month"))
     return counts.withColumn("share_pct", percent(F.col("orders"), month_total))

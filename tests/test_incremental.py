@@ -70,3 +70,26 @@ def test_stream_conversion_over_many_batches_matches_one_batch(spark, root):
     many = rows(streams.stream_daily_conversion(spark, split, fresh(), max_files=1))
     one = rows(streams.stream_daily_conversion(spark, root, fresh()))
     assert many == one and one
+
+
+def test_publish_report_writes_each_dataset_and_rerun_replaces(spark, t):
+    from rollscope.plans import report, volume
+
+    out = fresh()
+    first = {r.dataset: r.rows for r in history.publish_report(t, out).collect()}
+    again = {r.dataset: r.rows for r in history.publish_report(t, out).collect()}
+    assert first == again
+    scorecard = report.segment_scorecard(t)
+    expected = {
+        "scorecard_totals": report.scorecard_totals(scorecard),
+        "headline_kpis": report.headline_kpis(scorecard),
+        "cost_projection": report.cost_projection(report.merged_emergency_cost(t)),
+        "blocking_savings": report.blocking_savings(report.merged_emergency_cost(t)),
+        "cohort_impact_table": volume.cohort_impact_table(t),
+    }
+    assert set(first) == set(expected)
+    for name, df in expected.items():
+        back = spark.read.parquet(os.path.join(out, name))
+        assert back.columns == df.columns
+        assert rows(back) == rows(df), name
+        assert first[name] == len(rows(df))
