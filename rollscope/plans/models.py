@@ -57,13 +57,22 @@ def _logistic(categorical: list[str], numeric: list[str], label: str) -> Pipelin
 def propensity_features(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     """One row per in-scope chat: site, merged tier, hour, weekday and whether it converted."""
     rows = tiered(converted_contacts(t, p), t, p, regroup=True)
-    return rows.groupBy("contact_id").agg(
-        F.first("site").alias("site"),
+    # Copies of a chat share its fields; min picks the same row on every run
+    # (and on every recomputation), which first() does not promise.
+    per_chat = rows.groupBy("contact_id").agg(
+        F.min("site").alias("site"),
         F.min("sub_segment").alias("sub_segment"),
-        F.first(F.hour("created_ts").cast("string")).alias("hour"),
-        F.first((F.weekday("created_ts") + 1).cast("string")).alias("weekday"),
+        F.min("created_ts").alias("created_ts"),
         F.max("converted").cast("double").alias("label"),
     )
+    return per_chat.select(
+        "contact_id",
+        "site",
+        "sub_segment",
+        F.hour("created_ts").cast("string").alias("hour"),
+        (F.weekday("created_ts") + 1).cast("string").alias("weekday"),
+        "label",
+    )
 
 
 def conversion_propensity_model(t: Tables, p: Params = DEFAULTS) -> DataFrame:
