@@ -12,11 +12,14 @@ def write_dataset(
 ) -> None:
     """Write ``df`` to ``path``, replacing what a previous run wrote there.
 
-    Rows are sorted by the partition columns inside each task, so a task keeps
-    one output file open at a time instead of one per partition value.
+    A partitioned write is first rebalanced on the partition columns: rows of
+    one value go to few tasks, so each folder gets a few files rather than one
+    per upstream task, and adaptive execution splits a very large value over
+    several tasks and merges small ones. Rows are then sorted by the partition
+    columns inside each task, so a task keeps one output file open at a time.
     """
     if partition_by:
-        df = df.sortWithinPartitions(*partition_by)
+        df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
     w = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         w = w.option("header", "true")
