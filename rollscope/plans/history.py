@@ -162,7 +162,7 @@ def daily_partition_refresh(
         if changed_order_days:
             days = days.unionByName(spark.createDataFrame([(d,) for d in changed_order_days], "day date")).distinct()
         rows = daily_funnel(visible, p, days)
-    write_dataset(rows, table, partition_by=["day"])
+    write_dataset(rows, table, partition_by=["day"], only_written_partitions=last is not None)
     if reached is not None:
         write_marker(spark, mark, reached.isoformat())
     return spark.read.parquet(table).select("day", "sub_segment", "contacts", "converted")

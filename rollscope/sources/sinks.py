@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_dataset(
-    df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    partition_by: list[str] | None = None,
+    only_written_partitions: bool = False,
 ) -> None:
     """Write ``df`` to ``path``, replacing what a previous run wrote there.
 
+    By default the whole dataset is replaced. With ``only_written_partitions``
+    only the partitions present in ``df`` are replaced and the others are
+    kept, whatever the session's default overwrite mode.
+
     A partitioned write is first rebalanced on the partition columns: rows of
     one value go to few tasks, so each folder gets a few files rather than one
     per upstream task, and adaptive execution splits a very large value over
@@ -20,7 +28,8 @@ def write_dataset(
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
-    w = df.write.mode("overwrite").format(fmt)
+    mode = "dynamic" if only_written_partitions else "static"
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", mode).format(fmt)
     if fmt == "csv":
         w = w.option("header", "true")
     if partition_by:

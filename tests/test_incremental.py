@@ -93,3 +93,18 @@ def test_publish_report_writes_each_dataset_and_rerun_replaces(spark, t):
         assert back.columns == df.columns
         assert rows(back) == rows(df), name
         assert first[name] == len(rows(df))
+
+
+def test_day_refresh_keeps_untouched_days_under_static_default(spark, t):
+    # The refresh must replace only the days it recomputed even when the
+    # session's default overwrite mode would replace the whole table.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        out = fresh()
+        history.daily_partition_refresh(t, out, until=datetime(2026, 5, 1))
+        refreshed = history.daily_partition_refresh(t, out)
+        assert rows(refreshed) == rows(funnels.daily_funnel(t))
+    finally:
+        spark.conf.set(key, before)
