@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -115,30 +115,36 @@ def scorecard_totals(scorecard: DataFrame) -> DataFrame:
     """Append a ``Total`` row summing chats, converted chats, emergency orders and cost.
 
     Band, conversion and stock stay NULL on the total; an empty scorecard gets
-    no total row.
+    no total row. One ``rollup`` over the scorecard yields the tier rows and
+    the total together, so the scorecard's plan runs once (a union with its
+    own aggregate would plan it twice, differently pruned, with no reuse).
     """
-    total = (
-        scorecard.groupBy()
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum("contacts").cast("bigint").alias("contacts"),
-            F.sum("converted").cast("bigint").alias("converted"),
-            F.sum("emergency_orders").cast("bigint").alias("emergency_orders"),
-            F.sum("emergency_cost_usd").alias("emergency_cost_usd"),
-        )
-        .filter(F.col("_n") > 0)
-        .select(
-            F.lit("Total").alias("sub_segment"),
-            F.lit(None).cast("string").alias("volume_band"),
-            "contacts",
-            "converted",
-            F.lit(None).cast("double").alias("conversion_pct"),
-            F.lit(None).cast("double").alias("avg_stock_pct"),
-            "emergency_orders",
-            "emergency_cost_usd",
-        )
+    total = F.grouping("sub_segment") == 1
+
+    def kept(c: str, cast: str) -> Column:
+        # One scorecard row per tier, so max() returns that row's value.
+        return F.when(~total, F.max(c)).cast(cast).alias(c)
+
+    def summed(c: str, cast: str) -> Column:
+        return F.when(total, F.sum(c)).otherwise(F.max(c)).cast(cast).alias(c)
+
+    types = dict(scorecard.select(*SCORECARD_COLUMNS).dtypes)
+    rolled = scorecard.rollup("sub_segment").agg(
+        F.count(F.lit(1)).alias("_n"),
+        total.alias("_total"),
+        kept("volume_band", types["volume_band"]),
+        summed("contacts", types["contacts"]),
+        summed("converted", types["converted"]),
+        kept("conversion_pct", types["conversion_pct"]),
+        kept("avg_stock_pct", types["avg_stock_pct"]),
+        summed("emergency_orders", types["emergency_orders"]),
+        summed("emergency_cost_usd", types["emergency_cost_usd"]),
+    )
+    return (
+        rolled.filter(~F.col("_total") | (F.col("_n") > 0))
+        .withColumn("sub_segment", F.when(F.col("_total"), F.lit("Total")).otherwise(F.col("sub_segment")))
+        .select(*SCORECARD_COLUMNS)
     )
-    return scorecard.select(*SCORECARD_COLUMNS).unionByName(total)
 
 
 def segment_scorecard_totals(t: Tables, p: Params = DEFAULTS) -> DataFrame:
