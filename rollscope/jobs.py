@@ -85,6 +85,7 @@ stock_at_order = _on_tables(supply.stock_at_order)
 stock_at_emergency = _on_tables(supply.stock_at_emergency)
 shipment_lead_time = _on_tables(supply.shipment_lead_time)
 emergency_after_blocked_chat = _on_tables(supply.emergency_after_blocked_chat)
+reading_delay = _on_tables(supply.reading_delay)
 stock_histogram = _on_tables(supply.stock_histogram)
 approx_stock_quantiles = _on_tables(supply.approx_stock_quantiles)
 emergency_cost = _on_tables(supply.emergency_cost)

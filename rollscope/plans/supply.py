@@ -418,6 +418,42 @@ def emergency_after_blocked_chat(t: Tables, p: Params = DEFAULTS, window_days: i
     )
 
 
+def reading_delay(t: Tables, p: Params = DEFAULTS) -> DataFrame:
+    """Per merged tier: when the stock reading of a paper-roll order was taken, relative to the order.
+
+    An order is a distinct (order id, seller, site, time, shipping number)
+    among the paper-roll orders of known sellers that has a reading; its delay
+    is the whole minutes from the order to the first reading of its shipping
+    number (negative when the reading came first). Returns orders with a
+    reading, those read before the order, within an hour after it and more
+    than a day after it, and the exact median and 90th percentile delay.
+
+    Readings collapse to their first time per shipping number before the join,
+    so an order never meets more than one row.
+    """
+    first_read = t.stock_readings.groupBy("shipping_number").agg(F.min("read_ts").alias("read_ts"))
+    orders = (
+        known_seller_orders(t.service_orders, p)
+        .filter(F.col("shipping_number").isNotNull())
+        .select("order_id", *SELLER_KEY, "requested_ts", "shipping_number")
+        .distinct()
+    )
+    delays = orders.join(first_read, "shipping_number", "inner").withColumn(
+        "delay_min", F.timestamp_diff("MINUTE", F.col("requested_ts"), F.col("read_ts"))
+    )
+    lookup = tier_lookup(active_snapshot(t.seller_segments, p), p, regroup=True)
+    rows = attach_tier(delays, lookup, p, regroup=True)
+    before = F.col("read_ts") < F.col("requested_ts")
+    return rows.groupBy("sub_segment").agg(
+        F.count(F.lit(1)).alias("orders_with_reading"),
+        F.count_if(before).cast("bigint").alias("read_before_order"),
+        F.count_if(~before & (F.col("delay_min") < 60)).cast("bigint").alias("read_within_hour"),
+        F.count_if(F.col("delay_min") > 1440).cast("bigint").alias("read_after_day"),
+        F.percentile("delay_min", F.lit(0.5)).alias("median_delay_min"),
+        F.percentile("delay_min", F.lit(0.9)).alias("p90_delay_min"),
+    )
+
+
 def normalized_status(col: str = "status"):
     """Status with surrounding spaces removed and lower-cased."""
     return F.lower(F.trim(F.col(col)))

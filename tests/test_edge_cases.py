@@ -184,3 +184,10 @@ def test_emergency_after_blocked_chat_looks_back_window_days(t):
     assert short == {"SMB": (1, 0, 0.0, 0.0), "HILO": (1, 0, 0.0, 0.0)}
     wide = {r.sub_segment: tuple(r)[1:] for r in supply.emergency_after_blocked_chat(t, P, window_days=7).collect()}
     assert wide == {"SMB": (1, 1, 100.0, 4.5), "HILO": (1, 0, 0.0, 0.0)}
+
+
+def test_reading_delay_is_signed_minutes_to_first_reading(t):
+    got = {r.sub_segment: tuple(r)[1:] for r in supply.reading_delay(t, P).collect()}
+    # S1 is read at noon on 10 April, four hours after order 101; S6 was read
+    # 35,940 minutes before order 106.
+    assert got == {"SMB": (2, 1, 0, 0, -17850.0, pytest.approx(-3378.0))}
