@@ -58,13 +58,15 @@ def write_batch(
     batch: int | None = None,
     partition_by: list[str] | None = None,
     batch_from: str | None = None,
+    sort_by: list[str] | None = None,
 ) -> None:
     """Write batches of a keyed table, each as its own ``_batch=<n>`` partition.
 
     The batch number is ``batch`` for the whole frame, or the value of column
     ``batch_from`` per row (several batches in one commit). Rewriting a batch
     replaces only its partition (dynamic overwrite), so applying a batch twice
-    leaves the table as it was.
+    leaves the table as it was. ``sort_by`` orders rows inside each file after
+    the partition columns, so Parquet statistics can skip row groups.
     """
     from pyspark.sql import functions as F
 
@@ -73,8 +75,11 @@ def write_batch(
     else:
         df = df.withColumn(BATCH_COL, F.lit(int(batch)).cast("long"))
     parts = [BATCH_COL, *(partition_by or [])]
+    if partition_by:
+        # As in write_dataset: few files per folder, large values split.
+        df = df.hint("rebalance", *parts)
     (
-        df.sortWithinPartitions(*parts)
+        df.sortWithinPartitions(*parts, *(sort_by or []))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
