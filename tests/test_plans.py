@@ -24,7 +24,9 @@ def root(data_dir):
 @pytest.mark.parametrize(
     "name",
     ["conversion_funnel", "delivery_funnel", "segment_scorecard", "cohort_impact_table", "stock_at_order",
-     "portal_delivery_rate", "monthly_funnel", "policy_scenarios", "top_sellers_by_volume"],
+     "portal_delivery_rate", "monthly_funnel", "policy_scenarios", "top_sellers_by_volume", "scorecard_totals",
+     "order_lead_time", "seller_contact_frequency", "stock_at_emergency", "shipment_lead_time",
+     "emergency_after_blocked_chat", "reading_delay", "approx_stock_quantiles"],
 )
 def test_no_cartesian_product_or_python(spark, root, name):
     text = plan_text(getattr(jobs, name)(spark, root))
