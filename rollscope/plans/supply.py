@@ -388,6 +388,8 @@ def emergency_after_blocked_chat(t: Tables, p: Params = DEFAULTS, window_days: i
     left-joined to the distinct blocked chat days, an exact interval test
     whose size grows with the orders, never with chats times orders.
     """
+    if window_days < 0:
+        raise ValueError("window_days must be 0 or more")
     blocked = (
         converted_contacts(t, p)
         .filter(~F.col("converted"))

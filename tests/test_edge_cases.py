@@ -191,3 +191,8 @@ def test_reading_delay_is_signed_minutes_to_first_reading(t):
     # S1 is read at noon on 10 April, four hours after order 101; S6 was read
     # 35,940 minutes before order 106.
     assert got == {"SMB": (2, 1, 0, 0, -17850.0, pytest.approx(-3378.0))}
+
+
+def test_emergency_after_blocked_chat_rejects_negative_window(t):
+    with pytest.raises(ValueError):
+        supply.emergency_after_blocked_chat(t, P, window_days=-1)
