@@ -108,3 +108,23 @@ def test_day_refresh_keeps_untouched_days_under_static_default(spark, t):
         assert rows(refreshed) == rows(funnels.daily_funnel(t))
     finally:
         spark.conf.set(key, before)
+
+
+def test_partitioned_ingest_writes_few_files_per_folder(spark, t):
+    # Rows of one day are rebalanced into few tasks before the write, so a day
+    # folder holds a file or two, not one per upstream task.
+    # Without merging of small partitions every upstream task holds many days.
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set(coalesce, "false")
+    try:
+        out = fresh()
+        ingest.ingest_contacts(t, out)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set(coalesce, "true")
+    folders = [d for d in os.listdir(os.path.join(out, "contacts")) if d.startswith("created_day=")]
+    assert folders
+    for d in folders:
+        files = [f for f in os.listdir(os.path.join(out, "contacts", d)) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 2, d
