@@ -69,7 +69,7 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     words = F.transform(  # a dense array of words gives each line its bit without a search
         F.sequence(F.lit(0), F.element_at("_dropped", -1)["word"]),
-        lambda w: F.coalesce(F.filter("_dropped", lambda d: d["word"] == w)[0]["bits"], zero),
+        lambda w: F.coalesce(F.get(F.filter("_dropped", lambda d: d["word"] == w), F.lit(0))["bits"], zero),
     )
     stays = lambda bits: lambda line, i: F.getbit(F.coalesce(F.get(bits, F.floor(i / 64).cast("int")), zero), i % 64) == 0
     # transform() over the one array binds it, so that it is not built again for every line.
