@@ -12,14 +12,11 @@ from rollscope.llm.language import identify_language, train_language_model
 from rollscope.llm.lines import drop_lines, repeated_line_bitmaps
 from rollscope.llm.mixing import mix_sources
 from rollscope.llm.near_copies import near_copy_groups
+from rollscope.llm.pages import extract_main_text
 from rollscope.llm.quality import score_quality, train_quality_model
 from rollscope.llm.secrets import find_secrets, identifier_dictionary
 from rollscope.llm.tokens import decode_ids, encode_texts, read_vocabulary
-
-
-def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame: ...
-def vector_top_scores(spark: SparkSession, folder: str) -> DataFrame: ...
-def page_texts(spark: SparkSession, folder: str) -> DataFrame: ...
+from rollscope.llm.vectors import nearest_vectors, top_scores
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -92,3 +89,18 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and name its group of near copies after the group's smallest doc_id."""
     groups = near_copy_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_top_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact 10 highest integer scores of every hundredth embedding against all others."""
+    return top_scores(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
