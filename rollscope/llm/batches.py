@@ -12,6 +12,9 @@ from pyspark.sql.types import StructField, StructType
 from rollscope.session import new_run_folder
 
 
+PIECE_BYTES = 4 << 20  # batches are worked on in pieces of about this size
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet dataset ``name`` in ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -33,7 +36,7 @@ def add_columns(
 ) -> DataFrame:
     """``rows`` with new columns that ``make`` computes from column ``source``.
 
-    ``make`` gets one Arrow batch of the column at a time and returns one array
+    ``make`` gets a piece of an Arrow batch of the column at a time and returns one array
     per field. Columns in ``keep`` (default: all) stay; one whose name equals a
     new field's, whatever its case, gives way to the new one.
     """
@@ -43,8 +46,10 @@ def add_columns(
     names = schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            step = max(1, whole.num_rows * PIECE_BYTES // max(whole.nbytes, PIECE_BYTES))
+            for start in range(0, whole.num_rows, step):
+                batch = whole.slice(start, step)
                 made = make(batch.column(source))
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], names)
 

@@ -15,7 +15,7 @@ from rollscope.llm.near_copies import near_copy_groups
 from rollscope.llm.pages import extract_main_text
 from rollscope.llm.quality import score_quality, train_quality_model
 from rollscope.llm.secrets import find_secrets, identifier_dictionary
-from rollscope.llm.tokens import decode_ids, encode_texts, read_vocabulary
+from rollscope.llm.tokens import read_vocabulary, round_trip
 from rollscope.llm.vectors import nearest_vectors, top_scores
 
 
@@ -62,9 +62,7 @@ def default_vocabulary() -> str:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids again, and return the token count and digests of both."""
-    vocabulary = default_vocabulary()
-    encoded = encode_texts(read_table(spark, folder, "documents"), vocabulary, keep=["doc_id"])
-    return decode_ids(encoded, vocabulary).select(
+    return round_trip(read_table(spark, folder, "documents"), default_vocabulary(), keep=["doc_id"]).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
@@ -28,7 +29,7 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 class WordTable:
     """Ids of distinct words, as packed 32-bit integers; emptied when it holds ``most_words``."""
 
-    def __init__(self, vocabulary: str, most_words: int = 400_000) -> None:
+    def __init__(self, vocabulary: str, most_words: int = 200_000) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -62,40 +63,54 @@ def word_table(vocabulary: str) -> WordTable:
     return WordTable(vocabulary)
 
 
-@cache
-def piece_table(vocabulary: str) -> pa.Array:
+def read_vocabulary(path: str) -> str:
+    """A byte-level BPE vocabulary file as text, which is sent to the tasks (the file need not exist there)."""
+    with open(path, encoding="utf-8") as f:
+        text = f.read()
+    spec = json.loads(text)
+    splitter = spec.get("pre_tokenizer") or {}
+    if splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or spec.get("normalizer"):
+        raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
+    return text
+
+
+def read_pieces(vocabulary: str) -> list[bytes]:
     """The bytes of every id's piece; byte-level pieces spell each byte as one printable character."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    pieces = Tokenizer.from_str(vocabulary).get_vocab(with_added_tokens=True)
+    spec = json.loads(vocabulary)
+    pieces = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
     table = [b""] * (max(pieces.values()) + 1)
     for piece, i in pieces.items():
         table[i] = bytes(byte[c] for c in piece) if all(c in byte for c in piece) else piece.encode()
-    return pa.array(table, pa.binary())
+    return table
 
 
-def read_vocabulary(path: str) -> str:
-    """A byte-level BPE vocabulary file as text, which is sent to the tasks (the file need not exist there)."""
-    with open(path, encoding="utf-8") as f:
-        text = f.read()
-    kind = (json.loads(text).get("pre_tokenizer") or {})
-    if kind.get("type") != "ByteLevel" or kind.get("add_prefix_space") or json.loads(text).get("normalizer"):
-        raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
-    return text
+def encode_column(texts: pa.Array, table: WordTable) -> pa.Array:
+    """The ids of each text as a list; a NULL or empty text has none."""
+    packed = [table.encode(t or "") for t in texts.to_pylist()]
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def decode_column(ids: pa.Array, pieces: pa.Array) -> pa.Array:
+    """The text of each list of ids: every id meets its piece, and the pieces' bytes lie in order."""
+    data = pieces.take(ids.flatten()).cast(pa.large_binary())
+    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False))])
+    starts = np.frombuffer(data.buffers()[1], np.int64)[data.offset :][bounds] if len(data) else bounds
+    held = memoryview(data.buffers()[2] or b"")
+    return pa.array([str(held[a:b], "utf-8", "replace") for a, b in zip(starts[:-1], starts[1:])], pa.string())
+
+
+IDS = StructField("ids", ArrayType(IntegerType()))
+DECODED = StructField("decoded", StringType())
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``ids``, the token ids of each whole text; a NULL or empty text has none."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(column: pa.Array) -> list[pa.Array]:
-        table = word_table(shared.value)
-        packed = [table.encode(t or "") for t in column.to_pylist()]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))]
-
-    return add_columns(docs, "text", [StructField("ids", ArrayType(IntegerType()))], encode, keep)
+    return add_columns(docs, "text", [IDS], lambda texts: [encode_column(texts, word_table(shared.value))], keep)
 
 
 def decode_ids(rows: DataFrame, vocabulary: str, keep: list[str] | None = None) -> DataFrame:
@@ -104,13 +119,16 @@ def decode_ids(rows: DataFrame, vocabulary: str, keep: list[str] | None = None)
     Bytes that are no valid UTF-8 become the replacement character. An id
     outside the vocabulary is an error.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = rows.sparkSession.sparkContext.broadcast(read_pieces(vocabulary))
+    return add_columns(rows, "ids", [DECODED], lambda ids: [decode_column(ids, pa.array(shared.value, pa.binary()))], keep)
+
+
+def round_trip(docs: DataFrame, vocabulary: str, keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``ids`` and the text ``decoded`` from them, in one pass over the texts."""
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, read_pieces(vocabulary)))
 
-    def decode(column: pa.Array) -> list[pa.Array]:
-        pieces = piece_table(shared.value).take(column.flatten()).cast(pa.large_binary())
-        bounds = np.concatenate([[0], np.cumsum([n or 0 for n in pa.compute.list_value_length(column).to_pylist()])])
-        starts = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset :][bounds] if len(pieces) else bounds
-        data = memoryview(pieces.buffers()[2] or b"")
-        return [pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(starts[:-1], starts[1:])], pa.string())]
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = encode_column(texts, word_table(shared.value[0]))
+        return [ids, decode_column(ids, pa.array(shared.value[1], pa.binary()))]
 
-    return add_columns(rows, "ids", [StructField("decoded", StringType())], decode, keep)
+    return add_columns(docs, "text", [IDS, DECODED], both, keep)
