@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 # A base-10 integer with an optional sign, after surrounding spaces are removed.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A plain decimal number such as 45, 37.5, .5 or -3.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

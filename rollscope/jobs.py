@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollscope.config import DEFAULTS, Params
 from rollscope.plans import funnels, history, ingest, models, quality, report, supply, volume
-from rollscope.session import new_run_folder
+from rollscope.session import job_folder
 from rollscope.sources.tables import Tables
 from rollscope.streaming import jobs as streams
 
@@ -51,7 +51,7 @@ def _writing(fn: Callable[[Tables, str, Params], DataFrame]) -> Job:
 
     @functools.wraps(fn)
     def run(spark: SparkSession, root: str, p: Params = DEFAULTS) -> DataFrame:
-        return fn(Tables.parquet(spark, root), new_run_folder(spark, fn.__name__), p)
+        return fn(Tables.parquet(spark, root), job_folder(spark, fn.__name__), p)
 
     return run
 
@@ -147,11 +147,11 @@ publish_report = _writing(history.publish_report)
 
 
 def _streaming(fn: Callable[..., DataFrame]) -> Job:
-    """A streaming job run over everything available, with state in a fresh shared folder."""
+    """A streaming job run over everything available, with state in its shared folder."""
 
     @functools.wraps(fn)
     def run(spark: SparkSession, root: str, p: Params = DEFAULTS) -> DataFrame:
-        return fn(spark, root, new_run_folder(spark, fn.__name__), p)
+        return fn(spark, root, job_folder(spark, fn.__name__), p)
 
     return run
 

@@ -31,15 +31,20 @@ def order_day_flags(orders: DataFrame, **flags: Column) -> DataFrame:
 
 
 def flag_by_key(df: DataFrame, flagged: DataFrame, key: str, flag: str) -> DataFrame:
-    """Left join on a nullable key without sending NULL keys through the exchange.
+    """Left join of orders on a nullable text key; rows without a match get ``flag = false``.
 
-    Rows whose key is NULL cannot match; they skip the join and get
-    ``flag = false``. Without this split they would all hash to one shuffle
-    partition.
+    NULL keys match nothing. They are spread over all tasks by their order id, which
+    stands in for the key in a second equality; otherwise they would all hash to
+    one shuffle partition.
     """
-    with_key = df.filter(F.col(key).isNotNull()).join(flagged, key, "left")
-    without = df.filter(F.col(key).isNull()).withColumn(flag, F.lit(None).cast("boolean"))
-    return with_key.unionByName(without).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return left_join_spread(df, flagged, key).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def left_join_spread(orders: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``orders`` left-joined to ``lookup`` on the nullable text column ``key``, reading the orders once."""
+    right = lookup.withColumnRenamed(key, "_key")
+    spread = F.coalesce(F.col(key), F.col("order_id").cast("string"))
+    return orders.join(right, (spread == F.col("_key")) & (F.col(key) == F.col("_key")), "left").drop("_key")
 
 
 def same_day_flag(contacts: DataFrame, keys: DataFrame, flags: tuple[str, ...] = ("hit",)) -> DataFrame:

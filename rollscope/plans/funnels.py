@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollscope.config import DEFAULTS, Params
-from rollscope.functions.exprs import calendar_day, month_key, percent, round_half_up
+from rollscope.functions.exprs import calendar_day, month_key, percent, regroup_tier, round_half_up
 from rollscope.operators.aggregates import stage_counts
 from rollscope.operators.matching import (
     DAY_KEY,
@@ -135,12 +135,13 @@ def monthly_funnel(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     )
 
 
-def seller_outcomes(t: Tables, p: Params = DEFAULTS) -> DataFrame:
+def seller_outcomes(t: Tables, p: Params = DEFAULTS, *, regroup: bool = False) -> DataFrame:
     """Distinct contacting sellers with segment, tier, band and the chat's outcome.
 
     A chat counts as ordered when a chat order or a proactive order of the same
     seller, site and day exists. Chats are reduced to (seller, site, outcome)
-    before the snapshot lookup. A seller can have both outcomes.
+    before the snapshot lookup. A seller can have both outcomes. ``regroup``
+    merges tiers as the report does.
     """
     keys = order_day_flags(chat_or_proactive_orders(t.service_orders, p))
     outcomes = (
@@ -153,13 +154,14 @@ def seller_outcomes(t: Tables, p: Params = DEFAULTS) -> DataFrame:
         .distinct()
     )
     snap = active_snapshot(t.seller_segments, p).select("seller_id", "site", "segment", "sub_segment", "volume_band").distinct()
+    tier = F.coalesce(F.col("sub_segment"), F.lit(p.default_sub_segment))
     return (
         outcomes.join(snap, SELLER_KEY, "left")
         .select(
             "seller_id",
             "site",
             F.coalesce(F.col("segment"), F.lit(p.default_segment)).alias("segment"),
-            F.coalesce(F.col("sub_segment"), F.lit(p.default_sub_segment)).alias("sub_segment"),
+            (regroup_tier(tier, p.tier_mapping) if regroup else tier).alias("sub_segment"),
             "volume_band",
             "outcome",
         )

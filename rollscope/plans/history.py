@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import date, datetime
 
@@ -12,7 +13,7 @@ from rollscope.config import DEFAULTS, Params
 from rollscope.functions.exprs import calendar_day, ts_bound
 from rollscope.plans import report, volume
 from rollscope.plans.funnels import daily_funnel
-from rollscope.sources.sinks import read_dataset, read_keyed, read_marker, write_batch, write_dataset, write_marker
+from rollscope.sources.sinks import BATCH_COL, read_dataset, read_keyed, read_marker, write_batch, write_dataset, write_marker
 from rollscope.sources.tables import Tables
 
 CONTACT_COLUMNS = ["contact_id", "seller_id", "site", "created_ts", "flavor", "topic", "subject", "loaded_ts"]
@@ -38,8 +39,9 @@ def contacts_upsert(
     inserted, and rewriting a batch changes nothing. Because the view resolves
     keys by batch, several pending batches can be committed in one write
     (``batches_per_commit``, default all). The last committed batch is recorded
-    after each commit and a restarted run continues after it; ``until`` stops
-    after that load day.
+    after each commit. A later run applies that load day again, since more of its
+    chats may have arrived, and goes on from there; ``until`` stops after that
+    load day.
     """
     spark = t.spark
     contacts = t.contacts.filter(F.col("contact_id").isNotNull())
@@ -49,7 +51,7 @@ def contacts_upsert(
     pending = [
         d
         for d in batch_days(contacts)
-        if (done is None or d.isoformat() > done) and (until is None or d <= until)
+        if (done is None or d.isoformat() >= done) and (until is None or d <= until)
     ]
     step = batches_per_commit or max(len(pending), 1)
     for i in range(0, len(pending), step):
@@ -107,28 +109,36 @@ def segment_history(t: Tables, p: Params = DEFAULTS) -> DataFrame:
 def write_segment_history(t: Tables, out: str, p: Params = DEFAULTS) -> DataFrame:
     """Merge the history into a table keyed by seller, site and interval start.
 
-    The history is recomputed from all snapshots and written as a new batch;
-    the table's current view keeps each key's latest row.
+    The history is recomputed from all snapshots and written as a new batch. The
+    current view is that batch alone: a snapshot that arrives late can split or
+    join intervals, and those that no longer exist must go.
     """
     table = os.path.join(out, "segment_history")
     last = read_marker(t.spark, os.path.join(out, "_history_batch"))
     batch = int(last) + 1 if last is not None else 0
     write_batch(segment_history(t, p), table, batch)
     write_marker(t.spark, os.path.join(out, "_history_batch"), str(batch))
-    return read_keyed(t.spark, table, ["seller_id", "site", "valid_from"], keep="last").select(
+    return t.spark.read.parquet(table).filter(F.col(BATCH_COL) == F.lit(batch)).select(
         "seller_id", "site", "valid_from", "valid_to", "active_flag", "segment", "sub_segment", "volume_band", "snapshots"
     )
 
 
-def touched_days(contacts: DataFrame, p: Params, after: datetime | None, until: datetime | None) -> DataFrame:
-    """Chat days (from the period start) with rows loaded in ``(after, until]``."""
-    df = contacts
-    if after is not None:
-        df = df.filter(F.col("loaded_ts") > ts_bound(df, "loaded_ts", after))
-    if until is not None:
-        df = df.filter(F.col("loaded_ts") <= ts_bound(df, "loaded_ts", until))
-    days = df.select(calendar_day("created_ts").alias("day")).filter(F.col("day") >= F.lit(p.start))
-    return days.distinct()
+def day_digests(t: Tables, p: Params) -> dict[str, str]:
+    """A digest of the chats and orders of each calendar day from the period start.
+
+    It counts the rows and sums their hashes, so it changes when a row arrives
+    late, whichever table it is in. One short text per day reaches Spark's driver.
+    """
+    chats = t.contacts.select(calendar_day("created_ts").alias("day"), F.xxhash64("contact_id", "seller_id", "site", "topic", "created_ts").alias("hash"))
+    orders = t.service_orders.select(
+        calendar_day("requested_ts").alias("day"),
+        F.xxhash64("order_id", "seller_ref", "site", "requested_ts", "flow_type", "call_center", "channel").alias("hash"),
+    )
+    sums = (
+        chats.unionByName(orders).filter(F.col("day") >= F.lit(p.start))
+        .groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("hash").cast("decimal(20,0)")).alias("total"))
+    )
+    return {r["day"].isoformat(): f"{r['n']}:{r['total']}" for r in sums.collect()}
 
 
 def daily_partition_refresh(
@@ -136,36 +146,37 @@ def daily_partition_refresh(
     out: str,
     p: Params = DEFAULTS,
     until: datetime | None = None,
-    changed_order_days: list[date] | None = None,
+    days_per_commit: int | None = None,
 ) -> DataFrame:
     """Keep a day-partitioned table of daily chats and conversions current.
 
-    The first run builds every day from the chats loaded up to ``until``. Later
-    runs find the days touched by chats loaded since the last run (plus
-    ``changed_order_days``), recompute only those days and overwrite only their
-    partitions. The load time reached is recorded after the write, so a stopped
-    run is redone from the last finished point.
+    Every run compares each day's chats and orders (see :func:`day_digests`) with
+    those the table was built from, recomputes the days that differ and overwrites
+    only their partitions. Digests are recorded after each commit of
+    ``days_per_commit`` days (default all), so a stopped run goes on with the days
+    it had not finished. ``until`` leaves out chats loaded later.
     """
     spark = t.spark
     table = os.path.join(out, "daily_funnel")
-    mark = os.path.join(out, "_loaded_until")
+    mark = os.path.join(out, "_day_digests")
     contacts = t.contacts
     if until is not None:
         contacts = contacts.filter(F.col("loaded_ts") <= ts_bound(contacts, "loaded_ts", until))
     visible = Tables.of(spark, **{**{n: t.get(n) for n in ("service_orders", "seller_segments")}, "contacts": contacts})
-    last = read_marker(spark, mark)
-    reached = contacts.agg(F.max("loaded_ts")).collect()[0][0]
-    if last is None:
-        rows = daily_funnel(visible, p)
-    else:
-        days = touched_days(contacts, p, datetime.fromisoformat(last), None)
-        if changed_order_days:
-            days = days.unionByName(spark.createDataFrame([(d,) for d in changed_order_days], "day date")).distinct()
-        rows = daily_funnel(visible, p, days)
-    write_dataset(rows, table, partition_by=["day"], only_written_partitions=last is not None)
-    if reached is not None:
-        write_marker(spark, mark, reached.isoformat())
-    return spark.read.parquet(table).select("day", "sub_segment", "contacts", "converted")
+    known = json.loads(read_marker(spark, mark) or "{}")
+    digests = day_digests(visible, p)
+    changed = sorted(d for d in digests if digests[d] != known.get(d))
+    step = days_per_commit or max(len(changed), 1)
+    for i in range(0, len(changed), step):
+        group = changed[i : i + step]
+        days = spark.createDataFrame([(date.fromisoformat(d),) for d in group], "day date")
+        write_dataset(daily_funnel(visible, p, days), table, partition_by=["day"], only_written_partitions=True)
+        known |= {d: digests[d] for d in group}
+        write_marker(spark, mark, json.dumps(known))
+    columns = "day date, sub_segment string, contacts bigint, converted bigint"
+    if not known:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(table).select("day", "sub_segment", "contacts", "converted")
 
 
 REPORT_DATASETS = ("scorecard_totals", "headline_kpis", "cost_projection", "blocking_savings", "cohort_impact_table")

@@ -4,5 +4,4 @@ SELECT CAST(requested_ts AS DATE) AS day, site, COUNT(DISTINCT order_id) AS orde
 FROM service_orders
 WHERE flow_type = 'PAPER_ROLL' AND call_center = 'CX' AND request_type = 'EMERGENCY'
   AND site IN ('MLB', 'MLA', 'MLM', 'MLC') AND CAST(requested_ts AS DATE) >= DATE '2026-04-01'
-  AND regexp_full_match(trim(seller_ref), '[+-]?[0-9]+') AND try_cast(trim(seller_ref) AS BIGINT) NOT IN (2990000007, 2990000013)
 GROUP BY 1, 2;

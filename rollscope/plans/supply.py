@@ -21,6 +21,7 @@ from rollscope.operators.matching import (
     attach_tier,
     attach_tier_weights,
     flag_by_key,
+    left_join_spread,
     snapshot_weights,
     tier_lookup,
 )
@@ -56,7 +57,7 @@ def dropped_sellers(t: Tables, p: Params, exclude_segments: tuple[str, ...]) ->
     )
 
 
-def portal_delivery_rate(t: Tables, p: Params = DEFAULTS) -> DataFrame:
+def portal_delivery_rate(t: Tables, p: Params = DEFAULTS, *, regroup: bool = False) -> DataFrame:
     """Per tier: portal order rows after the shipment and snapshot joins, delivered rows, rate.
 
     Each order row counts once per shipment row of its number (once if none)
@@ -67,16 +68,12 @@ def portal_delivery_rate(t: Tables, p: Params = DEFAULTS) -> DataFrame:
         F.count_if(F.upper(F.col("status")) == F.lit(p.delivered_status)).alias("ship_delivered"),
     )
     orders = portal_orders(t.service_orders, p)
-    with_ships = orders.filter(F.col("shipping_number").isNotNull()).join(ships, "shipping_number", "left").unionByName(
-        orders.filter(F.col("shipping_number").isNull())
-        .withColumn("ship_rows", F.lit(None).cast("bigint"))
-        .withColumn("ship_delivered", F.lit(None).cast("bigint"))
-    )
+    with_ships = left_join_spread(orders, ships, "shipping_number")
     per_seller = with_ships.groupBy(*SELLER_KEY).agg(
         F.sum(F.when(F.col("order_id").isNotNull(), F.coalesce(F.col("ship_rows"), F.lit(1))).otherwise(0)).alias("o_rows"),
         F.sum(F.coalesce(F.col("ship_delivered"), F.lit(0))).alias("o_delivered"),
     )
-    rows = attach_tier_weights(per_seller, _weights(t, p, False), p)
+    rows = attach_tier_weights(per_seller, _weights(t, p, regroup), p, regroup=regroup)
     return (
         rows.groupBy("sub_segment")
         .agg(
@@ -111,21 +108,14 @@ def _stock_pairs(
             F.count(stock).alias("r_n"), F.sum(stock).alias("r_sum"), F.count(F.lit(1)).alias("r_rows")
         )
     orders = chat_orders(t.service_orders, p).filter(F.col("seller_id").isNotNull())
-    joined = orders.filter(F.col("shipping_number").isNotNull()).join(readings, "shipping_number", "left")
+    joined = left_join_spread(orders, readings, "shipping_number")
     if by_value:
         per_day = joined.filter(F.col("r_n").isNotNull()).groupBy(*DAY_KEY, "stock").agg(F.sum("r_n").alias("o_n"))
     else:
-        no_number = orders.filter(F.col("shipping_number").isNull())
-        for c in ("r_n", "r_sum", "r_rows"):
-            no_number = no_number.withColumn(c, F.lit(None).cast("double" if c == "r_sum" else "bigint"))
-        per_day = (
-            joined.unionByName(no_number)
-            .groupBy(*DAY_KEY)
-            .agg(
-                F.sum(F.coalesce("r_n", F.lit(0))).alias("o_n"),
-                F.sum(F.coalesce("r_sum", F.lit(0.0))).alias("o_sum"),
-                F.sum(F.coalesce("r_rows", F.lit(1))).alias("o_rows"),
-            )
+        per_day = joined.groupBy(*DAY_KEY).agg(
+            F.sum(F.coalesce("r_n", F.lit(0))).alias("o_n"),
+            F.sum(F.coalesce("r_sum", F.lit(0.0))).alias("o_sum"),
+            F.sum(F.coalesce("r_rows", F.lit(1))).alias("o_rows"),
         )
     chats = topic_contacts(t.contacts, p)
     if exclude_segments:
@@ -301,11 +291,7 @@ def stock_at_emergency(t: Tables, p: Params = DEFAULTS, low_at: float = 20.0) ->
         .select("order_id", *SELLER_KEY, "shipping_number", (_order_kind(p) == F.lit("emergency")).alias("emergency"))
         .distinct()
     )
-    with_stock = (
-        orders.filter(F.col("shipping_number").isNotNull())
-        .join(stock, "shipping_number", "left")
-        .unionByName(orders.filter(F.col("shipping_number").isNull()).withColumn("stock", F.lit(None).cast("double")))
-    )
+    with_stock = left_join_spread(orders, stock, "shipping_number")
     per_seller = with_stock.groupBy(*SELLER_KEY, "emergency").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("stock").alias("n_read"),
@@ -354,15 +340,8 @@ def shipment_lead_time(t: Tables, p: Params = DEFAULTS) -> DataFrame:
         .select("order_id", *SELLER_KEY, "requested_ts", "shipping_number", _order_kind(p).alias("kind"))
         .distinct()
     )
-    with_delivery = (
-        orders.filter(F.col("shipping_number").isNotNull())
-        .join(delivered, "shipping_number", "left")
-        .unionByName(
-            orders.filter(F.col("shipping_number").isNull()).withColumn(
-                "delivered_ts", F.lit(None).cast(orders.schema["requested_ts"].dataType)
-            )
-        )
-        .withColumn("hours", F.timestamp_diff("HOUR", F.col("requested_ts"), F.col("delivered_ts")))
+    with_delivery = left_join_spread(orders, delivered, "shipping_number").withColumn(
+        "hours", F.timestamp_diff("HOUR", F.col("requested_ts"), F.col("delivered_ts"))
     )
     lookup = tier_lookup(active_snapshot(t.seller_segments, p), p, regroup=True)
     rows = attach_tier(with_delivery, lookup, p, regroup=True)

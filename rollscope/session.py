@@ -70,6 +70,20 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+# Session key naming a run: jobs called again under the same name find their state.
+RUN_NAME_KEY = "rollscope.run.name"
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The folder where ``job`` keeps its tables and progress.
+
+    A session with :data:`RUN_NAME_KEY` set gets the same folder for the same
+    name, so the job resumes or overwrites; without one each call starts anew.
+    """
+    name = spark.conf.get(RUN_NAME_KEY, None)
+    return os.path.join(shared_root(spark), "rollscope", "runs", name, job) if name else new_run_folder(spark, job)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "rollscope", job, uuid.uuid4().hex)

@@ -104,16 +104,30 @@ def read_keyed(spark: SparkSession, path: str, keys: list[str], *, keep: str = "
     return raw.groupBy(*keys).agg(pick(s).alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of ``path`` on whatever file system holds it, or None if nothing is there."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(target) if fs.exists(target) else None
+
+
+MARKER = "position bigint, value string"
+
+
 def write_marker(spark: SparkSession, path: str, value: str) -> None:
-    """Record a small progress value (one row) at ``path``, replacing the previous one."""
-    spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("overwrite").parquet(path)
+    """Record a small progress value at ``path``.
+
+    Each value is added as a row after the earlier ones, so a stop in the
+    middle of a write leaves the last value in place.
+    """
+    position = 0 if file_status(spark, path) is None else spark.read.schema(MARKER).parquet(path).count()
+    spark.createDataFrame([(position, value)], MARKER).coalesce(1).write.mode("append").parquet(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The value recorded by :func:`write_marker`, or None if nothing was recorded."""
-    try:
-        rows = spark.read.parquet(path).collect()
-    except Exception:
-        # Nothing recorded yet: the folder does not exist.
+    """The value last recorded by :func:`write_marker`; None only if ``path`` does not exist or has no value."""
+    if file_status(spark, path) is None:
         return None
-    return rows[0]["value"] if rows else None
+    last = spark.read.schema(MARKER).parquet(path).orderBy("position", ascending=False).first()
+    return last["value"] if last else None
