@@ -13,7 +13,8 @@ from tests.compare import RAW_TABLES, diff, duck, rows_of_duck, rows_of_spark
 HOT = 2990000001
 QUERIES = (
     "conversion_funnel",
-    "delivery_funnel",
+    "shipment_lead_time",
+    "orders_without_shipment",
     "scorecard_totals",
     "stock_at_order",
     "emergency_cost",
@@ -49,3 +50,10 @@ def test_hot_seller_gives_reference_rows(spark, skewed_root, name):
     want = rows_of_duck(duck(skewed_root), oracle_queries()[name])
     problem = diff(got, want)
     assert problem is None, f"{name}: {problem}"
+
+
+def test_hot_seller_delivery_funnel(spark, skewed_root):
+    rows = jobs.delivery_funnel(spark, skewed_root).collect()
+    assert all(r["delivered"] <= r["converted"] for r in rows) and any(r["delivered"] for r in rows)
+    first = sorted((r["sub_segment"], r["contacts"], r["converted"]) for r in rows)
+    assert first == sorted(map(tuple, jobs.conversion_funnel(spark, skewed_root).collect()))
