@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rollscope.config import DEFAULTS, Params
-from rollscope.plans import funnels, history, ingest, models, quality, report, supply, volume
+from rollscope.plans import buffers, funnels, history, ingest, models, quality, report, supply, volume
 from rollscope.session import job_folder
 from rollscope.sources.tables import Tables
 from rollscope.streaming import jobs as streams
@@ -110,6 +110,10 @@ tier_monthly_volume = _on_tables(volume.tier_monthly_volume)
 top_sellers_by_volume = _on_tables(volume.top_sellers_by_volume)
 approx_volume_quantiles = _on_tables(volume.approx_volume_quantiles)
 
+# Paper that sellers keep.
+emergency_reorder_interval = _on_tables(buffers.emergency_reorder_interval)
+conversion_by_stock_band = _on_tables(buffers.conversion_by_stock_band)
+
 # The report.
 volume_band_counts = _on_tables(report.volume_band_counts)
 modal_volume_band = _on_tables(report.modal_volume_band)

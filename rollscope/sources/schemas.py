@@ -78,6 +78,13 @@ PAYMENTS = _schema(
     ("amount_usd", DecimalType(18, 2)),
 )
 
+STOCK_LEVELS = _schema(
+    ("seller_id", LongType()),
+    ("site", StringType()),
+    ("read_ts", TimestampNTZType()),
+    ("stock_pct", StringType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "contacts": CONTACTS,
     "service_orders": SERVICE_ORDERS,
@@ -85,6 +92,7 @@ SCHEMAS: dict[str, StructType] = {
     "shipments": SHIPMENTS,
     "stock_readings": STOCK_READINGS,
     "payments": PAYMENTS,
+    "stock_levels": STOCK_LEVELS,
 }
 
 # Columns a table cannot do without; optional ones (free text, load times)
@@ -114,6 +122,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "shipments": ("shipping_number", "status"),
     "stock_readings": ("shipping_number", "stock_pct"),
     "payments": ("seller_id", "approved_ts", "amount_usd"),
+    "stock_levels": ("seller_id", "site", "read_ts", "stock_pct"),
 }
 
 

@@ -1,4 +1,4 @@
-"""Scans of the six raw tables.
+"""Scans of the raw tables.
 
 A scan reads Parquet (a file or a folder of files) or a catalog table, checks
 the declared columns and their types, and returns a lazy DataFrame. It selects
@@ -124,3 +124,7 @@ class Tables:
     @property
     def payments(self) -> DataFrame:
         return self.get("payments")
+
+    @property
+    def stock_levels(self) -> DataFrame:
+        return self.get("stock_levels")
