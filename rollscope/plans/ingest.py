@@ -120,8 +120,9 @@ def ingest_stock_readings(t: Tables, out: str, p: Params = DEFAULTS) -> DataFram
 
 
 def ingest_payments(t: Tables, out: str, p: Params = DEFAULTS) -> DataFrame:
-    """One row per payment id, partitioned by approval month (NULL month kept)."""
+    """One row per payment id, partitioned by approval month (NULL month kept); rows without an id quarantined."""
     raw = _raw(t, "payments")
+    write_dataset(raw.filter(F.col("payment_id").isNull()), os.path.join(out, "quarantine", "payments"))
     cols = ["seller_id", "site", "approved_ts", "amount_usd"]
     clean = first_copy(raw.filter(F.col("payment_id").isNotNull()), "payment_id", [], cols).withColumn(
         "approved_month", month_key("approved_ts")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollscope import jobs
 from rollscope.functions.exprs import parse_seller_ref, parse_stock_pct
-from rollscope.plans import funnels, history, supply
+from rollscope.plans import funnels, history, ingest, supply
 from rollscope.session import RUN_NAME_KEY
 from rollscope.sources.sinks import read_marker
 from rollscope.sources.tables import Tables
@@ -113,3 +113,11 @@ def test_merged_tiers(spark):
 def test_delivery_funnel_reads_orders_once(spark, data_dir):
     plan = jobs.delivery_funnel(spark, os.path.join(data_dir, "odd"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("seller_ref") and plan.count("Relation [order_id") == 1
+
+
+def test_payments_without_an_id_are_set_aside(spark):
+    pays = fx.build(spark).payments
+    lost = pays.limit(1).withColumn("payment_id", F.lit(None).cast("long"))
+    out = fresh()
+    assert ingest.ingest_payments(Tables.of(spark, payments=pays.union(lost)), out).count() == pays.count()
+    assert spark.read.parquet(os.path.join(out, "quarantine", "payments")).count() == 1
