@@ -84,7 +84,7 @@ def links(prints: DataFrame) -> DataFrame:
         (F.col("a") < F.col("b")) & within(3) & within(4) & (F.bit_count(differ) <= MAX_BITS)
     ).select("a", "b")
 
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(chain) for chain in (int(np.int64(np.uint64(1 << k).view(np.int64))) for k in range(64))))
+    flips = F.expr("concat(array(0L), transform(sequence(0, 63), k -> shiftleft(1L, k)))")
     shared = (
         marked.where("crowded").select("fingerprint").distinct()
         .select("fingerprint", F.explode(F.transform(flips, lambda bit: F.col("fingerprint").bitwiseXOR(bit))).alias("between"))
