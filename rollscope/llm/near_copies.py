@@ -97,7 +97,7 @@ def links(prints: DataFrame) -> DataFrame:
 def components(prints: DataFrame, pairs: DataFrame) -> DataFrame:
     """The smallest ``first`` reachable from each linked fingerprint: (fingerprint, component).
 
-    ``prints`` has one row per fingerprint with its smallest doc_id, ``first``.
+    ``prints`` has one row per fingerprint with a label of its own, ``first``.
     Every round takes the smallest label of the neighbours, then the label of
     that label, so chains halve. Rounds are written to the shared folder.
     """
@@ -122,21 +122,26 @@ def near_copy_groups(docs: DataFrame, size: int = 3) -> DataFrame:
 
     Fingerprints link if they differ in at most two bits; equal ones always do,
     those of empty texts included. Only rows without a doc_id can have a NULL
-    component.
+    component. ``text_hash`` and ``leads`` (the row has its group's smallest doc_id
+    and that document's fingerprint) tell apart texts that share a doc_id.
     """
-    rows = saved(fingerprints(docs.select("doc_id", "text"), size, keep=["doc_id"]), "fingerprints")
-    prints = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")), "distinct-fingerprints")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    rows = saved(fingerprints(texts, size, keep=["doc_id", "text_hash"]), "fingerprints")
+    # Labels hold the fingerprint too, so that groups whose smallest doc_id is the same stay apart.
+    label = F.when(F.min("doc_id").isNotNull(), F.struct(F.min("doc_id").alias("doc_id"), "fingerprint"))
+    prints = saved(rows.groupBy("fingerprint").agg(label.alias("first"), F.count("*").alias("rows")), "distinct-fingerprints")
     named = prints.where("first is not null")
-    found = prints.join(components(named, links(named)), "fingerprint", "left").select("fingerprint", "rows", F.coalesce("component", "first").alias("component_id"))
+    found = prints.join(components(named, links(named)), "fingerprint", "left").select("fingerprint", "rows", F.coalesce("component", "first").alias("component"))
     # Copies of one text share a fingerprint. Those with a thousandth of all rows, at most a thousand, are broadcast.
     many = F.col("rows") > rows.count() / 1000
-    hot = found.where(many).select("fingerprint", F.col("component_id").alias("_hot"), F.lit(0).alias("_is_hot"))
-    rest = found.where(~many).select("fingerprint", F.col("component_id").alias("_rest"), F.lit(0).alias("_spread"))
+    hot = found.where(many).select("fingerprint", F.col("component").alias("_hot"), F.lit(0).alias("_is_hot"))
+    rest = found.where(~many).select("fingerprint", F.col("component").alias("_rest"), F.lit(0).alias("_spread"))
+    group = F.coalesce("_hot", "_rest")
     return (
         rows.join(F.broadcast(hot), "fingerprint", "left")
         .withColumn("_spread", F.when(F.col("_is_hot").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)).cast("int")))
         .join(rest, ["fingerprint", "_spread"], "left")
-        .select("doc_id", "fingerprint", F.coalesce("_hot", "_rest").alias("component_id"))
+        .select("doc_id", "fingerprint", group["doc_id"].alias("component_id"), "text_hash", F.struct("doc_id", "fingerprint").eqNullSafe(group).alias("leads"))
     )
 
 
@@ -145,5 +150,6 @@ def drop_near_copies(docs: DataFrame, size: int = 3) -> DataFrame:
 
     Rows without a doc_id stay.
     """
-    kept = near_copy_groups(docs, size).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    leaders = near_copy_groups(docs, size).where("leads").groupBy("doc_id", "fingerprint").agg(F.min("text_hash").alias("_hash"))
+    kept = docs.withColumn("_hash", F.xxhash64("text")).join(leaders, ["doc_id", "_hash"], "left_semi").dropDuplicates(["doc_id", "_hash"])
+    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
