@@ -76,7 +76,7 @@ def mix_sources(
         docs.select(*rest)
         .withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
         .withColumn("_from", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-        .withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id"))
+        .withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
         .withColumn("_bin", F.expr("int(shiftrightunsigned(_draw, 56))"))
         .withColumn("_part", F.expr("int(shiftrightunsigned(_draw, 48) & 255)"))
     )
@@ -107,7 +107,7 @@ def mix_sources(
         words = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - place)).cast("long")
         return F.struct(
             F.size(F.filter("_ends", lambda end: end <= F.floor(place / block))).alias("shard"),
-            F.xxhash64(F.lit(seed), F.lit(turn), "doc_id").alias("place"),
+            F.xxhash64(F.lit(turn), "_draw").alias("place"),
             words.alias("words"),
         )
 
