@@ -76,6 +76,7 @@ outcome_counts_by_tier = _on_tables(funnels.outcome_counts_by_tier)
 sampled_funnel_estimate = _on_tables(funnels.sampled_funnel_estimate)
 approx_contacting_sellers = _on_tables(funnels.approx_contacting_sellers)
 daily_funnel = _on_tables(funnels.daily_funnel)
+tier_at_chat = _on_tables(funnels.tier_at_chat)
 order_lead_time = _on_tables(funnels.order_lead_time)
 seller_contact_frequency = _on_tables(funnels.seller_contact_frequency)
 
@@ -92,7 +93,7 @@ emergency_cost = _on_tables(supply.emergency_cost)
 emergency_cost_monthly = _on_tables(supply.emergency_cost_monthly)
 emergency_cost_by_site = _on_tables(supply.emergency_cost_by_site)
 emergency_repeat_sellers = _on_tables(supply.emergency_repeat_sellers)
-shipment_current_status = _on_tables(supply.shipment_current_status)
+delivery_by_channel = _on_tables(supply.delivery_by_channel)
 delivery_status_summary = _on_tables(supply.delivery_status_summary)
 orders_without_shipment = _on_tables(supply.orders_without_shipment)
 orphan_shipments = _on_tables(supply.orphan_shipments)
@@ -144,6 +145,7 @@ ingest_stock_readings = _writing(ingest.ingest_stock_readings)
 ingest_payments = _writing(ingest.ingest_payments)
 
 # Keyed and incremental tables, and the published report.
+shipment_current_status = _writing(history.shipment_current_status)
 contacts_upsert = _writing(history.contacts_upsert)
 segment_history = _writing(history.write_segment_history)
 daily_partition_refresh = _writing(history.daily_partition_refresh)

@@ -564,3 +564,28 @@ __all__ = [
     "weekday_conversion",
 ]
 
+
+def tier_at_chat(t: Tables, p: Params = DEFAULTS) -> DataFrame:
+    """Chats and converted chats per month, by merged tier in the fixed snapshot and in the one in force at the chat.
+
+    In force is the latest snapshot date not after the chat's day. A seller without
+    an active row, or with a NULL tier, has the default tier; of several tiers the
+    smallest label counts. Snapshot dates, a short list, pass through Spark's driver.
+    """
+    default = F.lit(p.default_sub_segment)
+    dates = [r[0] for r in t.seller_segments.select("snapshot_date").filter("snapshot_date is not null").distinct().collect()]
+    in_force = F.array_max(F.filter(F.array(*map(F.lit, dates)).cast("array<date>"), lambda d: d <= F.col("day")))
+    tiers = (
+        t.seller_segments.filter(F.col("active_flag") == 1)
+        .groupBy("seller_id", "site", "snapshot_date")
+        .agg(F.min(regroup_tier(F.coalesce("sub_segment", default), p.tier_mapping)).alias("tier"))
+    )
+    fixed = tiers.filter(F.col("snapshot_date") == F.lit(p.snapshot_date)).select("seller_id", "site", F.col("tier").alias("april_tier"))
+    rows = (
+        converted_contacts(t, p).withColumn("snapshot_date", in_force)
+        .join(fixed, ["seller_id", "site"], "left")
+        .join(tiers.withColumnRenamed("tier", "chat_tier"), ["seller_id", "site", "snapshot_date"], "left")
+        .withColumn("month", month_key("created_ts"))
+        .withColumns({c: F.coalesce(c, regroup_tier(default, p.tier_mapping)) for c in ("april_tier", "chat_tier")})
+    )
+    return stage_counts(rows, ["month", "april_tier", "chat_tier"], ("converted",))

@@ -13,6 +13,7 @@ from rollscope.config import DEFAULTS, Params
 from rollscope.functions.exprs import calendar_day, ts_bound
 from rollscope.plans import report, volume
 from rollscope.plans.funnels import daily_funnel
+from rollscope.plans.supply import latest_statuses, status_summary
 from rollscope.sources.sinks import BATCH_COL, read_dataset, read_keyed, read_marker, write_batch, write_dataset, write_marker
 from rollscope.sources.tables import Tables
 
@@ -53,6 +54,8 @@ def contacts_upsert(
         for d in batch_days(contacts)
         if (done is None or d.isoformat() >= done) and (until is None or d <= until)
     ]
+    if done is None and not pending:
+        return contacts.select(*CONTACT_COLUMNS).limit(0)
     step = batches_per_commit or max(len(pending), 1)
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
@@ -64,6 +67,21 @@ def contacts_upsert(
     return read_keyed(spark, table, ["contact_id"], keep="first", order=["loaded_ts"]).select(*CONTACT_COLUMNS)
 
 
+def shipment_current_status(t: Tables, out: str, p: Params = DEFAULTS, batch: int = 0) -> DataFrame:
+    """Merge the shipment rows of ``t`` into a table of current statuses, and return it.
+
+    The table keeps one row per shipment and batch. A later batch changes a
+    shipment's status only by a newer one; applying a batch number again replaces
+    what it brought before.
+    """
+    table = os.path.join(out, "shipment_status")
+    summary = status_summary(t.get("shipments"))
+    write_batch(summary, table, batch)
+    batches = t.spark.read.schema(summary.schema).parquet(table)
+    merged = batches.groupBy("shipping_number").agg(F.max("latest").alias("latest"), F.sum("status_rows").alias("status_rows"))
+    return latest_statuses(merged, p)
+
+
 def _resolved_snapshots(segments: DataFrame) -> DataFrame:
     """One row per (seller, site, date); conflicts resolved to the smallest row, NULL after any value."""
     attrs = ["sub_segment", "segment", "volume_band", "active_flag"]

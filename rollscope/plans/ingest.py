@@ -53,7 +53,7 @@ def ingest_contacts(t: Tables, out: str, p: Params = DEFAULTS) -> DataFrame:
     )
     path = os.path.join(out, "contacts")
     write_dataset(clean, path, partition_by=["created_day"])
-    return t.spark.read.parquet(path).select(
+    return t.spark.read.schema(clean.schema).parquet(path).select(
         "contact_id", "seller_id", "site", "created_ts", "created_day", "flavor", "topic", "subject", "loaded_ts"
     )
 
@@ -68,7 +68,7 @@ def ingest_service_orders(t: Tables, out: str, p: Params = DEFAULTS) -> DataFram
     clean = first_copy(parsed, "order_id", [], cols).withColumn("request_day", calendar_day("requested_ts"))
     path = os.path.join(out, "service_orders")
     write_dataset(clean, path, partition_by=["request_day"])
-    return t.spark.read.parquet(path).select(
+    return t.spark.read.schema(clean.schema).parquet(path).select(
         "order_id",
         "seller_id",
         "site",
@@ -103,7 +103,7 @@ def ingest_seller_segments(t: Tables, out: str, p: Params = DEFAULTS) -> DataFra
     path = os.path.join(out, "seller_segments")
     write_dataset(flagged, path, partition_by=["snapshot_date"])
     write_dataset(variants.filter(F.col("_variants") > 1).select(*SEGMENT_KEY), os.path.join(out, "segment_conflicts"))
-    return t.spark.read.parquet(path).select(
+    return t.spark.read.schema(flagged.schema).parquet(path).select(
         "seller_id", "site", "snapshot_date", "active_flag", "segment", "sub_segment", "volume_band", "conflict"
     )
 
@@ -116,7 +116,7 @@ def ingest_stock_readings(t: Tables, out: str, p: Params = DEFAULTS) -> DataFram
     clean = raw.filter(~bad).select("shipping_number", parse_stock_pct("stock_pct").alias("stock_pct"), "read_ts")
     path = os.path.join(out, "stock_readings")
     write_dataset(clean, path)
-    return t.spark.read.parquet(path).select("shipping_number", "stock_pct", "read_ts")
+    return t.spark.read.schema(clean.schema).parquet(path).select("shipping_number", "stock_pct", "read_ts")
 
 
 def ingest_payments(t: Tables, out: str, p: Params = DEFAULTS) -> DataFrame:
@@ -129,7 +129,7 @@ def ingest_payments(t: Tables, out: str, p: Params = DEFAULTS) -> DataFrame:
     )
     path = os.path.join(out, "payments")
     write_dataset(clean, path, partition_by=["approved_month"])
-    back = t.spark.read.parquet(path)
+    back = t.spark.read.schema(clean.schema).parquet(path)
     return back.select(
         "payment_id",
         "seller_id",

@@ -9,9 +9,10 @@ and checkpointed before training reads them repeatedly.
 
 from __future__ import annotations
 
+import warnings
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -43,15 +44,19 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _logistic(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
+def _fitted(train: DataFrame, categorical: list[str], numeric: list[str], label: str, most_passes: int) -> PipelineModel:
+    """A logistic regression on one-hot and numeric columns; warns if ``most_passes`` end before it converges."""
     # One indexer over all categorical columns counts their values in a single pass.
     idx = StringIndexer(
         inputCols=categorical, outputCols=[f"{c}_i" for c in categorical], handleInvalid="keep"
     )
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical])
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in categorical] + numeric, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
-    return Pipeline(stages=[idx, enc, vec, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=most_passes, regParam=0.01)
+    model = Pipeline(stages=[idx, enc, vec, lr]).fit(train)
+    if model.stages[-1].summary.totalIterations >= most_passes:
+        warnings.warn(f"the {label} model had not converged after {most_passes} passes", stacklevel=2)
+    return model
 
 
 def propensity_features(t: Tables, p: Params = DEFAULTS) -> DataFrame:
@@ -75,15 +80,15 @@ def propensity_features(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     )
 
 
-def conversion_propensity_model(t: Tables, p: Params = DEFAULTS) -> DataFrame:
+def conversion_propensity_model(t: Tables, p: Params = DEFAULTS, most_passes: int = 50) -> DataFrame:
     """Score every in-scope chat with its learned chance of converting.
 
     A logistic regression on one-hot site, tier, hour and weekday is fit on the
     training chats; ``held_out`` marks the chats kept out of training, on which
-    its accuracy is measured.
+    its accuracy is measured. Training makes up to ``most_passes`` over the chats.
     """
     feats = materialized(propensity_features(t, p).withColumn("held_out", holdout("contact_id")))
-    model = _logistic(["site", "sub_segment", "hour", "weekday"], [], "label").fit(feats.filter(~F.col("held_out")))
+    model = _fitted(feats.filter(~F.col("held_out")), ["site", "sub_segment", "hour", "weekday"], [], "label", most_passes)
     scored = model.transform(feats)
     return scored.select(
         "contact_id",
@@ -123,14 +128,14 @@ def volume_drop_features(t: Tables, p: Params = DEFAULTS, fall_below: float = 0.
     )
 
 
-def volume_drop_model(t: Tables, p: Params = DEFAULTS) -> DataFrame:
+def volume_drop_model(t: Tables, p: Params = DEFAULTS, most_passes: int = 50) -> DataFrame:
     """Chance that an unconverted seller's volume falls next month, learned from tier, site and past volume.
 
     Sellers with base-month volume are scored; a fall is next-month volume
-    below 90% of the base month. Trained on the sellers not ``held_out``.
+    below 90% of the base month. Trained on the sellers not ``held_out``, in up to ``most_passes``.
     """
     feats = materialized(volume_drop_features(t, p).withColumn("held_out", holdout("seller_id")))
-    model = _logistic(["site", "sub_segment"], ["log_base", "log_prior"], "label").fit(feats.filter(~F.col("held_out")))
+    model = _fitted(feats.filter(~F.col("held_out")), ["site", "sub_segment"], ["log_base", "log_prior"], "label", most_passes)
     return model.transform(feats).select(
         "seller_id",
         "site",

@@ -34,7 +34,7 @@ from rollscope.operators.scopes import (
     portal_orders,
     topic_contacts,
 )
-from rollscope.plans.funnels import converted_contacts
+from rollscope.plans.funnels import converted_contacts, tiered
 from rollscope.sources.tables import Tables
 
 
@@ -440,26 +440,49 @@ def normalized_status(col: str = "status"):
     return F.lower(F.trim(F.col(col)))
 
 
-def shipment_current_status(t: Tables, p: Params = DEFAULTS) -> DataFrame:
-    """Latest status of every shipment with a non-NULL status, and its row count.
+def status_summary(shipments: DataFrame) -> DataFrame:
+    """Per shipment: ``latest``, a struct of its latest status and time (NULL if it has none), and its row count.
 
     Latest is the greatest ``status_ts``, ties to the greatest normalised status.
     One partial-aggregated ``max`` of a struct per shipment: no window, so a
     shipment with a very long history never lands whole in one task.
     """
     latest = F.max(F.when(F.col("status").isNotNull(), F.struct(F.col("status_ts"), normalized_status().alias("s"))))
+    return shipments.groupBy("shipping_number").agg(latest.alias("latest"), F.count(F.lit(1)).alias("status_rows"))
+
+
+def latest_statuses(summary: DataFrame, p: Params = DEFAULTS) -> DataFrame:
+    """The rows of :func:`status_summary` that have a status, with its fields as columns and a ``delivered`` flag."""
+    return summary.filter(F.col("latest").isNotNull()).select(
+        "shipping_number",
+        F.col("latest.s").alias("status"),
+        F.col("latest.status_ts").alias("status_ts"),
+        (F.col("latest.s") == F.lit(p.delivered_status.lower())).alias("delivered"),
+        "status_rows",
+    )
+
+
+def shipment_current_status(t: Tables, p: Params = DEFAULTS) -> DataFrame:
+    """Latest status of every shipment with a non-NULL status, and its row count."""
+    return latest_statuses(status_summary(t.get("shipments")), p)
+
+
+def delivery_by_channel(t: Tables, p: Params = DEFAULTS) -> DataFrame:
+    """Per merged tier and order channel: what became of paper-roll orders of known sellers.
+
+    An order is delivered, failed or moving by the latest status of its shipping
+    number, and unknown without one. A NULL channel is a group of its own.
+    """
+    current = shipment_current_status(t, p).select("shipping_number", F.col("status").alias("_status"))
+    orders = left_join_spread(known_seller_orders(t.service_orders, p), current, "shipping_number")
+    status = F.coalesce("_status", F.lit(""))
+    outcome = F.when(status == "", "unknown").when(status == p.delivered_status.lower(), "delivered").when(status.isin("not_delivered", "cancelled"), "failed").otherwise("moving")
+    outcomes = ("delivered", "failed", "moving", "unknown")
+    flagged = orders.select("order_id", *SELLER_KEY, "channel", *[(outcome == o).alias(o) for o in outcomes])
     return (
-        t.get("shipments")
-        .groupBy("shipping_number")
-        .agg(latest.alias("latest"), F.count(F.lit(1)).alias("status_rows"))
-        .filter(F.col("latest").isNotNull())
-        .select(
-            "shipping_number",
-            F.col("latest.s").alias("status"),
-            F.col("latest.status_ts").alias("status_ts"),
-            (F.col("latest.s") == F.lit(p.delivered_status.lower())).alias("delivered"),
-            "status_rows",
-        )
+        stage_counts(tiered(flagged, t, p, regroup=True), ["sub_segment", "channel"], outcomes, id_col="order_id")
+        .withColumnRenamed("contacts", "orders")
+        .withColumn("delivery_pct", percent("delivered", "orders"))
     )
 
 

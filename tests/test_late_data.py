@@ -121,3 +121,38 @@ def test_payments_without_an_id_are_set_aside(spark):
     out = fresh()
     assert ingest.ingest_payments(Tables.of(spark, payments=pays.union(lost)), out).count() == pays.count()
     assert spark.read.parquet(os.path.join(out, "quarantine", "payments")).count() == 1
+
+
+def test_only_a_newer_status_replaces_a_shipments_status(spark):
+    out = fresh()
+    at = lambda day: datetime(2026, 4, day)
+
+    def apply(batch, *events):
+        given = Tables.of(spark, shipments=spark.createDataFrame(events, "shipping_number string, status string, status_ts timestamp_ntz"))
+        return {r["shipping_number"]: (r["status"], r["delivered"], r["status_rows"]) for r in history.shipment_current_status(given, out, fx.PARAMS, batch).collect()}
+
+    assert apply(0, ("A", "shipped", at(5)), ("B", " Shipped", at(5)), ("C", None, at(5))) == {"A": ("shipped", False, 1), "B": ("shipped", False, 1)}
+    second = [("A", "ready_to_ship", at(4)), ("B", "DELIVERED ", at(6)), ("C", "shipped", at(1))]
+    want = {"A": ("shipped", False, 2), "B": ("delivered", True, 2), "C": ("shipped", False, 2)}
+    assert apply(1, *second) == want == apply(1, *second)
+
+
+def test_ingest_of_empty_tables(spark, t):
+    none = Tables.of(spark, **{n: t.get(n).limit(0) for n in ("contacts", "service_orders", "seller_segments", "stock_readings", "payments")})
+    jobs_of = (ingest.ingest_contacts, ingest.ingest_service_orders, ingest.ingest_seller_segments, ingest.ingest_stock_readings, ingest.ingest_payments)
+    for job in (*jobs_of, history.contacts_upsert):
+        assert job(none, fresh(), fx.PARAMS).count() == 0
+
+
+def test_deliveries_by_channel(spark):
+    assert rows(supply.delivery_by_channel(fx.build(spark), fx.PARAMS)) == [
+        ("HILO", "CHAT", 1, 0, 0, 0, 1, 0.0), ("HILO", "OTHER", 1, 0, 0, 0, 1, 0.0), ("LM", "CHAT", 1, 0, 0, 1, 0, 0.0),
+        ("SMB", "CHAT", 4, 1, 0, 0, 3, 25.0), ("SMB", "OTHER", 2, 0, 0, 0, 2, 0.0), ("SMB", "PORTAL", 1, 0, 0, 1, 0, 0.0),
+    ]
+
+
+def test_tier_at_chat_follows_the_snapshot_in_force(spark):
+    # Seller 1 has an April row only, so its May chat falls to the default tier.
+    assert rows(funnels.tier_at_chat(fx.build(spark), fx.PARAMS)) == [
+        ("2026-04", "LM", "LM", 1, 1), ("2026-04", "LOLO", "LOLO", 3, 0), ("2026-04", "SMB", "SMB", 4, 2), ("2026-05", "SMB", "LOLO", 1, 1),
+    ]
