@@ -21,7 +21,8 @@ def log_loss(y, q):
     return -(y * math.log(q) + (1 - y) * math.log(1 - q))
 
 
-def test_propensity_scores_every_chat_once_and_beats_constant_rate(t):
+def test_propensity_scores_every_chat_once_and_beats_constant_rate(spark, data_dir):
+    t = Tables.parquet(spark, os.path.join(data_dir, "sf0.1"))  # smaller tables have too few chats to learn hours and weekdays
     scored = models.conversion_propensity_model(t).cache()
     n_chats = funnels.converted_contacts(t).select("contact_id").distinct().count()
     assert scored.count() == n_chats == scored.select("contact_id").distinct().count()
@@ -30,13 +31,16 @@ def test_propensity_scores_every_chat_once_and_beats_constant_rate(t):
     assert len(test) > 50
     model_loss = sum(log_loss(y, q) for y, q in test) / len(test)
     base_loss = sum(log_loss(y, train_rate) for y, _ in test) / len(test)
-    assert model_loss <= base_loss * 1.05
+    assert model_loss < base_loss
 
 
 def test_volume_drop_model_probabilities(t):
     rows = models.volume_drop_model(t).collect()
     assert rows and all(0.0 <= r.probability <= 1.0 for r in rows)
     assert all(r.fell == (r.next_usd < 0.9 * r.base_usd) for r in rows)
+    rate = sum(r.fell for r in rows if not r.held_out) / sum(not r.held_out for r in rows)
+    test = [r for r in rows if r.held_out]
+    assert sum(log_loss(r.fell, r.probability) for r in test) < sum(log_loss(r.fell, rate) for r in test)
 
 
 def test_forecast_matches_weekday_means(spark, t):
