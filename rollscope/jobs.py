@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rollscope.config import DEFAULTS, Params
-from rollscope.plans import buffers, funnels, history, ingest, models, quality, report, supply, volume
+from rollscope.plans import buffers, funnels, history, ingest, models, quality, report, sellers, supply, volume
 from rollscope.session import job_folder
 from rollscope.sources.tables import Tables
 from rollscope.streaming import jobs as streams
@@ -115,6 +115,13 @@ approx_volume_quantiles = _on_tables(volume.approx_volume_quantiles)
 emergency_reorder_interval = _on_tables(buffers.emergency_reorder_interval)
 conversion_by_stock_band = _on_tables(buffers.conversion_by_stock_band)
 
+# Sellers over time.
+seller_profile = _writing(history.write_seller_profile)
+supply_episodes = _on_tables(sellers.supply_episodes)
+stock_runout_forecast = _on_tables(sellers.stock_runout_forecast)
+volume_around_chat = _on_tables(sellers.volume_around_chat)
+matched_cohort_impact = _on_tables(sellers.matched_cohort_impact)
+
 # The report.
 volume_band_counts = _on_tables(report.volume_band_counts)
 modal_volume_band = _on_tables(report.modal_volume_band)

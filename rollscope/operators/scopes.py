@@ -76,6 +76,16 @@ def _orders(orders: DataFrame, cond: Column, p: Params, scoped: bool) -> DataFra
     return df
 
 
+def self_service_chat(p: Params) -> Column:
+    """Whether an order came through the self-service centres on the chat channel."""
+    return F.col("call_center").isin(list(p.self_service_centers)) & (F.col("channel") == F.lit(p.chat_channel))
+
+
+def emergency_request(p: Params) -> Column:
+    """Whether an order is an emergency request that agents handled."""
+    return (F.col("call_center") == F.lit(p.emergency_center)) & (F.col("request_type") == F.lit(p.emergency_type))
+
+
 def chat_orders(orders: DataFrame, p: Params, *, scoped: bool = True) -> DataFrame:
     """Paper-roll orders placed through the self-service centres on the chat channel.
 
@@ -83,8 +93,7 @@ def chat_orders(orders: DataFrame, p: Params, *, scoped: bool = True) -> DataFra
     when the orders are only matched to in-scope chats on seller, site and day,
     this changes nothing and lets the filters reach the scan.
     """
-    cond = F.col("call_center").isin(list(p.self_service_centers)) & (F.col("channel") == F.lit(p.chat_channel))
-    return _orders(orders, cond, p, scoped)
+    return _orders(orders, self_service_chat(p), p, scoped)
 
 
 def proactive_orders(orders: DataFrame, p: Params, *, scoped: bool = True) -> DataFrame:
@@ -93,9 +102,7 @@ def proactive_orders(orders: DataFrame, p: Params, *, scoped: bool = True) -> Da
 
 
 def chat_or_proactive_orders(orders: DataFrame, p: Params, *, scoped: bool = True) -> DataFrame:
-    cond = (
-        F.col("call_center").isin(list(p.self_service_centers)) & (F.col("channel") == F.lit(p.chat_channel))
-    ) | (F.col("call_center") == F.lit(p.proactive_center))
+    cond = self_service_chat(p) | (F.col("call_center") == F.lit(p.proactive_center))
     return _orders(orders, cond, p, scoped)
 
 
@@ -106,8 +113,7 @@ def portal_orders(orders: DataFrame, p: Params) -> DataFrame:
 
 def emergency_orders(orders: DataFrame, p: Params) -> DataFrame:
     """Emergency paper-roll orders handled by agents, any channel."""
-    cond = (F.col("call_center") == F.lit(p.emergency_center)) & (F.col("request_type") == F.lit(p.emergency_type))
-    return _orders(orders, cond, p, True)
+    return _orders(orders, emergency_request(p), p, True)
 
 
 def known_seller_orders(orders: DataFrame, p: Params) -> DataFrame:

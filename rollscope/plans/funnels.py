@@ -30,6 +30,7 @@ from rollscope.operators.scopes import (
     active_snapshot,
     chat_or_proactive_orders,
     chat_orders,
+    self_service_chat,
     topic_contacts,
 )
 from rollscope.sources.tables import Tables
@@ -290,8 +291,9 @@ def unknown_seller_contacts(t: Tables, p: Params = DEFAULTS) -> DataFrame:
 
 def same_day_pairs(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     """Each in-scope chat with each chat order of the same seller, site and day."""
-    contacts = topic_contacts(t.contacts, p)
-    orders = chat_orders(t.service_orders, p).select(*DAY_KEY, "order_id", "requested_ts")
+    # Repeated rows collapse before the join, so that they don't multiply its pairs.
+    contacts = topic_contacts(t.contacts, p).groupBy(*DAY_KEY, "contact_id").agg(F.min("created_ts").alias("created_ts"))
+    orders = chat_orders(t.service_orders, p).groupBy(*DAY_KEY, "order_id").agg(F.min("requested_ts").alias("requested_ts"))
     return (
         contacts.join(orders, DAY_KEY, "inner")
         .select(
@@ -303,14 +305,13 @@ def same_day_pairs(t: Tables, p: Params = DEFAULTS) -> DataFrame:
             (F.col("requested_ts") < F.col("created_ts")).alias("order_first"),
             F.timestamp_diff("MINUTE", F.col("created_ts"), F.col("requested_ts")).cast("bigint").alias("gap_minutes"),
         )
-        .distinct()
     )
 
 
 def contact_outcomes(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     """Per in-scope chat: same-day chat order, same-day proactive order, delivery, orders matched."""
     orders = chat_or_proactive_orders(t.service_orders, p)
-    is_chat = F.col("call_center").isin(list(p.self_service_centers)) & (F.col("channel") == F.lit(p.chat_channel))
+    is_chat = self_service_chat(p)
     is_proactive = F.col("call_center") == F.lit(p.proactive_center)
     orders = flag_by_key(orders, delivered_numbers(t.shipments, p), "shipping_number", "delivered")
     keys = (

@@ -13,6 +13,7 @@ from rollscope.config import DEFAULTS, Params
 from rollscope.functions.exprs import calendar_day, ts_bound
 from rollscope.plans import report, volume
 from rollscope.plans.funnels import daily_funnel
+from rollscope.plans.sellers import seller_profile
 from rollscope.plans.supply import latest_statuses, status_summary
 from rollscope.sources.sinks import BATCH_COL, read_dataset, read_keyed, read_marker, write_batch, write_dataset, write_marker
 from rollscope.sources.tables import Tables
@@ -197,6 +198,14 @@ def daily_partition_refresh(
     return spark.read.schema(columns).parquet(table).select("day", "sub_segment", "contacts", "converted")
 
 
+def write_seller_profile(t: Tables, out: str, p: Params = DEFAULTS) -> DataFrame:
+    """Write the seller profiles as a table, replacing that of an earlier run, and read it back."""
+    table = os.path.join(out, "seller_profile")
+    profile = seller_profile(t, p)
+    write_dataset(profile, table)
+    return t.spark.read.schema(profile.schema).parquet(table)
+
+
 REPORT_DATASETS = ("scorecard_totals", "headline_kpis", "cost_projection", "blocking_savings", "cohort_impact_table")
 
 

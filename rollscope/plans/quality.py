@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollscope.config import DEFAULTS, Params
@@ -19,13 +19,22 @@ def row_repeats(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 128-bit digest of the full row: two hashes with different seeds, over all values and where NULLs are."""
+    parts = [*df.columns, *(F.col(c).isNull() for c in df.columns)]
+    return F.struct(F.xxhash64(*parts), F.xxhash64(F.lit(1), *reversed(parts)))
+
+
 def duplicate_rows_report(t: Tables, p: Params = DEFAULTS) -> DataFrame:
-    """Per raw table: rows, distinct full rows and rows that repeat another row."""
+    """Per raw table: rows, distinct full rows and rows that repeat another row.
+
+    Rows are compared by digest, so that 16 bytes of each are shuffled, not all columns.
+    """
     parts = []
     for name in RAW_TABLES:
         df = t.get(name)
         parts.append(
-            row_repeats(df)
+            row_repeats(df.select(row_digest(df).alias("digest")))
             .groupBy()
             .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.lit(name).alias("table_name"), "rows", "distinct_rows")

@@ -29,6 +29,7 @@ from rollscope.operators.scopes import (
     active_snapshot,
     chat_orders,
     emergency_orders,
+    emergency_request,
     known_seller_orders,
     paper_roll_orders,
     portal_orders,
@@ -268,8 +269,7 @@ def emergency_repeat_sellers(t: Tables, p: Params = DEFAULTS, min_orders: int =
 
 def _order_kind(p: Params):
     """``emergency`` for emergency agent orders, else ``other`` (a NULL request type is other)."""
-    emergency = (F.col("call_center") == F.lit(p.emergency_center)) & (F.col("request_type") == F.lit(p.emergency_type))
-    return F.when(F.coalesce(emergency, F.lit(False)), F.lit("emergency")).otherwise(F.lit("other"))
+    return F.when(F.coalesce(emergency_request(p), F.lit(False)), F.lit("emergency")).otherwise(F.lit("other"))
 
 
 def stock_at_emergency(t: Tables, p: Params = DEFAULTS, low_at: float = 20.0) -> DataFrame:

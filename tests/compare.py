@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("contacts", "service_orders", "seller_segments", "shipments", "stock_readings", "payments")
+RAW_TABLES = ("contacts", "service_orders", "seller_segments", "shipments", "stock_readings", "payments", "stock_levels")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
