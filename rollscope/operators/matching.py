@@ -40,11 +40,19 @@ def flag_by_key(df: DataFrame, flagged: DataFrame, key: str, flag: str) -> DataF
     return left_join_spread(df, flagged, key).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def left_join_spread(orders: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """``orders`` left-joined to ``lookup`` on the nullable text column ``key``, reading the orders once."""
-    right = lookup.withColumnRenamed(key, "_key")
-    spread = F.coalesce(F.col(key), F.col("order_id").cast("string"))
-    return orders.join(right, (spread == F.col("_key")) & (F.col(key) == F.col("_key")), "left").drop("_key")
+def left_join_spread(
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: str = "order_id", also: tuple[str, ...] = ()
+) -> DataFrame:
+    """``rows`` left-joined to ``lookup`` on the nullable column ``key`` and the columns ``also``, reading the rows once.
+
+    Rows with a NULL key are spread by ``row_id`` (see :func:`flag_by_key`).
+    """
+    names = {c: f"_{c}" for c in (key, *also)}
+    spread = F.coalesce(F.col(key), F.col(row_id).cast(rows.schema[key].dataType))
+    match = spread == F.col(names[key])
+    for c, other in names.items():
+        match = match & (F.col(c) == F.col(other))
+    return rows.join(lookup.withColumnsRenamed(names), match, "left").drop(*names.values())
 
 
 def same_day_flag(contacts: DataFrame, keys: DataFrame, flags: tuple[str, ...] = ("hit",)) -> DataFrame:

@@ -22,6 +22,7 @@ from rollscope.operators.matching import (
     SELLER_KEY,
     attach_tier,
     flag_by_key,
+    left_join_spread,
     order_day_flags,
     same_day_flag,
     tier_lookup,
@@ -98,24 +99,25 @@ def monthly_funnel(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     )
     excluded = list(p.excluded_segments)
 
-    def with_segment(df: DataFrame) -> DataFrame:
-        out = df.join(seg, SELLER_KEY, "left").withColumn(
+    def with_segment(df: DataFrame, row_id: str) -> DataFrame:
+        out = left_join_spread(df, seg, "seller_id", row_id, ("site",)).withColumn(
             "segment", F.coalesce(F.col("segment"), F.lit(p.default_segment))
         )
         return out.filter(~F.col("segment").isin(excluded)) if excluded else out
 
     orders = chat_orders(t.service_orders, p)
     contacts = topic_contacts(t.contacts, p, keep_unknown_sellers=True)
-    flagged = same_day_flag(contacts, order_day_flags(orders))
+    # Chats without a seller match nothing; they may be many, so both joins spread them.
+    flagged = left_join_spread(contacts, order_day_flags(orders), "seller_id", "contact_id", ("site", "day"))
     chats = (
         stage_counts(
-            with_segment(flagged).withColumn("month", month_key("created_ts")).withColumn("blocked", ~F.col("hit")),
+            with_segment(flagged, "contact_id").withColumn("month", month_key("created_ts")).withColumn("blocked", F.col("hit").isNull()),
             ["month", "segment"],
             ("blocked",),
         )
     )
     placed = (
-        with_segment(orders)
+        with_segment(orders, "order_id")
         .withColumn("month", month_key("requested_ts"))
         .groupBy("month", "segment")
         .agg(F.count("order_id").alias("orders"), F.count_distinct("seller_id").alias("ordering_sellers"))
