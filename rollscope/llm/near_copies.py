@@ -134,13 +134,14 @@ def near_copy_groups(docs: DataFrame, size: int = 3) -> DataFrame:
     found = prints.join(components(named, links(named)), "fingerprint", "left").select("fingerprint", "rows", F.coalesce("component", "first").alias("component"))
     # Copies of one text share a fingerprint. Those with a thousandth of all rows, at most a thousand, are broadcast.
     many = F.col("rows") > rows.count() / 1000
-    hot = found.where(many).select("fingerprint", F.col("component").alias("_hot"), F.lit(0).alias("_is_hot"))
-    rest = found.where(~many).select("fingerprint", F.col("component").alias("_rest"), F.lit(0).alias("_spread"))
+    hot = found.where(many).select("fingerprint", F.col("component").alias("_hot"), F.lit(True).alias("_is_hot"))
+    rest = found.where(~many).select(F.col("fingerprint").alias("_print"), F.col("component").alias("_rest"))
+    # Rows of such copies match nothing in the second join; a hash of their doc_id keeps them out of one task.
+    spread = F.when(F.col("_is_hot").isNull(), F.col("fingerprint")).otherwise(F.xxhash64("doc_id"))
     group = F.coalesce("_hot", "_rest")
     return (
         rows.join(F.broadcast(hot), "fingerprint", "left")
-        .withColumn("_spread", F.when(F.col("_is_hot").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)).cast("int")))
-        .join(rest, ["fingerprint", "_spread"], "left")
+        .join(rest, (spread == F.col("_print")) & (F.col("fingerprint") == F.col("_print")), "left")
         .select("doc_id", "fingerprint", group["doc_id"].alias("component_id"), "text_hash", F.struct("doc_id", "fingerprint").eqNullSafe(group).alias("leads"))
     )
 
