@@ -24,9 +24,9 @@ SIDES = "query_id long, vec_id long, score "
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, embedding as doubles) of the rows whose vector is not NULL or empty and has only finite components."""
+    """Distinct (vec_id, embedding as doubles) of the rows whose vector is not NULL or empty and has only finite components."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null and size(embedding) > 0").where(finite)
+    return vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null and size(embedding) > 0").where(finite).distinct()
 
 
 def stack(column: pd.Series, width: int) -> np.ndarray:
@@ -38,12 +38,15 @@ def stack(column: pd.Series, width: int) -> np.ndarray:
 
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` largest scores, ties to smaller ids."""
-    if len(scores) > k:
-        places = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-    else:
-        places = np.arange(len(scores))
-    return places[np.lexsort((ids[places], -scores[places]))[:k]]
+    """Places of the ``k`` largest scores of different ids, ties to smaller ids."""
+    most = k
+    while True:
+        places = np.flatnonzero(scores >= np.partition(scores, -most)[-most]) if len(scores) > most else np.arange(len(scores))
+        places = places[np.lexsort((ids[places], -scores[places]))]
+        firsts = np.sort(np.unique(ids[places], return_index=True)[1])
+        if len(firsts) >= k or len(places) == len(scores):
+            return places[firsts[:k]]
+        most *= 2  # one id has several of these places
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
@@ -121,7 +124,7 @@ def nearest_vectors(
     asked = windows.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding", near)
 
     def score(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        queries = queries.drop_duplicates("query_id")
+        queries = queries[~queries.assign(embedding=queries["embedding"].map(np.ndarray.tobytes)).duplicated(["query_id", "embedding"])]
         ids, matrix, found = others["vec_id"].to_numpy(), stack(others["embedding"], width), []
         for a in range(0, len(queries) if len(ids) else 0, 256):
             part = queries.iloc[a : a + 256]
