@@ -2,7 +2,8 @@
 
 Approximate: random projections of the vectors are ordered along several shifted
 Hilbert curves, range-partitioned into windows of neighbouring keys. Each query
-is scored against its own and the adjacent windows of every curve.
+is scored against the windows around its own; how many follows from the true
+neighbours of some queries.
 
 Exact: document blocks keep the largest and smallest component per dimension,
 which bound any query's score. Each query visits the blocks from the highest
@@ -12,6 +13,8 @@ bound down and stops when a bound falls below its k-th best score.
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -86,45 +89,66 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
+def cheapest_reach(places: pd.DataFrame, windows: Sequence[int], recall: float, least: int) -> tuple[int, int]:
+    """How many curves to search, and how many windows on both sides, so that ``recall`` of known neighbours are found.
+
+    ``places`` has a row for each known pair and a column for each curve with the
+    windows between the two; ``windows`` are the curves' lengths. At least ``least``
+    windows on both sides are searched. If nothing is cheaper than all windows of
+    the first curve, it is those.
+    """
+    choices = [(windows[0], 1, windows[0])]
+    for curves in range(1, len(windows) + 1 if len(places) else 1):
+        apart = np.sort(places.iloc[:, :curves].min(axis=1).to_numpy())
+        reach = max(least, int(apart[math.ceil(recall * len(apart)) - 1]))
+        choices.append((curves * (2 * reach + 1), curves, reach))
+    return min(choices, key=lambda c: c[0])[1:]
+
+
 def nearest_vectors(
-    vectors: DataFrame, is_query: Column, k: int = 20, curves: int = 4, window_rows: int = 8192, reach: int = 2, dims: int = 8, bits: int = 7
+    vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95, curves: int = 4, window_rows: int = 8192, least_reach: int = 2, sample: int = 200, dims: int = 8, bits: int = 7
 ) -> DataFrame:
     """Each query's ``k`` nearest other vectors found, by inner product: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and embedding; rows of it for which ``is_query`` holds
     are the queries. Vectors that are NULL, zero or not finite take no part. A
-    query is scored in doubles against the window of its key on every curve and
-    ``reach`` windows on both sides. Up to ``(2 * reach + 1) * window_rows``
-    vectors that is everything; beyond, recall depends on how much the vectors cluster.
+    query is scored in doubles against the windows around its key on up to ``curves``
+    curves. How many follows from the true neighbours of ``sample`` queries, of which
+    ``recall`` must be found: few where vectors cluster, all where they don't.
     """
     rows = saved(usable(vectors).where(F.exists("embedding", lambda x: x != 0)).withColumn("is_query", F.coalesce(is_query, F.lit(False))), "vectors")
-    count, width = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    peak = F.array_max(F.transform("embedding", F.abs))
+    norm = peak * F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / peak) * (x / peak)))  # no square overflows
+    count, width, longest = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max(F.least(norm, F.lit(sys.float_info.max)))).first()
     width = width or 1
     random = np.random.default_rng(11)
-    turns = [np.linalg.qr(random.standard_normal((max(width, dims), dims)))[0][:width] for _ in range(curves)]
+    turns = [np.linalg.qr(random.standard_normal((max(width + 1, dims), dims)))[0][: width + 1] for _ in range(curves)]
     shifts = random.uniform(-1, 1, (curves, dims))
 
     def place(batches):
+        # One more component makes all vectors equally long, and is 0 for queries: the smallest angle then is the largest inner product.
         for batch in batches:
             matrix = stack(batch["embedding"], width)
-            matrix /= np.abs(matrix).max(axis=1, keepdims=True)  # no square overflows
-            matrix *= math.sqrt(width) / np.linalg.norm(matrix, axis=1, keepdims=True)
-            for curve in range(curves):
-                cells = np.clip((matrix @ turns[curve] + shifts[curve] + 5) / 10 * (1 << bits), 0, (1 << bits) - 1)
-                yield batch.assign(curve=curve, key=hilbert_keys(cells, bits))
+            asks = batch["is_query"].to_numpy(bool)
+            asked = matrix[asks] / np.abs(matrix[asks]).max(axis=1, keepdims=True)
+            asked /= np.linalg.norm(asked, axis=1, keepdims=True)
+            matrix /= longest
+            rest = np.sqrt(np.maximum(0, 1 - (matrix**2).sum(axis=1)))
+            for part, points in ((batch.assign(is_query=False), np.column_stack([matrix, rest])), (batch[asks], np.column_stack([asked, np.zeros(len(asked))]))):
+                for curve in range(curves):
+                    cells = np.clip((points @ turns[curve] * math.sqrt(width) + shifts[curve] + 5) / 10 * (1 << bits), 0, (1 << bits) - 1)
+                    yield part.assign(curve=curve, key=hilbert_keys(cells, bits))
 
     # Equal keys are ordered by vec_id, so many copies of one vector fill several windows.
     windows = saved(
         rows.mapInPandas(place, "vec_id long, embedding array<double>, is_query boolean, curve int, key long")
         .repartitionByRange(curves * max(1, math.ceil(count / window_rows)), "curve", "key", "vec_id")
-        .select("vec_id", "embedding", "is_query", F.spark_partition_id().alias("window")),
+        .select("vec_id", "embedding", "is_query", "curve", F.spark_partition_id().alias("window")),
         "curve-windows",
     )
-    near = F.explode(F.sequence(F.col("window") - reach, F.col("window") + reach)).alias("window")
-    asked = windows.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding", near)
 
     def score(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        queries = queries[~queries.assign(embedding=queries["embedding"].map(np.ndarray.tobytes)).duplicated(["query_id", "embedding"])]
+        queries = queries[~queries.assign(embedding=queries["embedding"].map(lambda v: np.asarray(v).tobytes())).duplicated(["query_id", "embedding"])]
         ids, matrix, found = others["vec_id"].to_numpy(), stack(others["embedding"], width), []
         for a in range(0, len(queries) if len(ids) else 0, 256):
             part = queries.iloc[a : a + 256]
@@ -134,7 +158,24 @@ def nearest_vectors(
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[places], "score": scores[places]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    found = asked.groupBy("window").cogroup(windows.select("vec_id", "embedding", "window").groupBy("window")).applyInPandas(score, SIDES + "double")
+    ends = {r["curve"]: (r["first"], r["last"]) for r in windows.groupBy("curve").agg(F.min("window").alias("first"), F.max("window").alias("last")).collect()}
+    lengths = [last - first + 1 for first, last in (ends.get(c, (0, 0)) for c in range(curves))]
+    used, reach = 1, lengths[0]
+    if reach > 2 * least_reach + 1:
+        tried = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
+        true = ranked(rows.select("vec_id", "embedding").mapInPandas(lambda batches: (score(tried, batch) for batch in batches), SIDES + "double"), k).toPandas()
+        known = rows.sparkSession.createDataFrame([(int(i),) for i in {*true["query_id"], *true["vec_id"]}], "vec_id long")
+        at = windows.join(F.broadcast(known), "vec_id").groupBy("is_query", "curve", "vec_id").agg(F.min("window").alias("window")).toPandas()
+        at = at.set_index(["is_query", "curve", "vec_id"])["window"]
+        between = lambda c: np.abs(at[True, c].reindex(true["query_id"]).to_numpy() - at[False, c].reindex(true["vec_id"]).to_numpy())
+        used, reach = cheapest_reach(pd.DataFrame({c: between(c) for c in range(curves if len(true) else 0)}), lengths, recall, least_reach)
+
+    searched = windows.where(F.col("curve") < used)
+    end = lambda side: F.element_at(F.array(*(F.lit(ends.get(c, (0, 0))[side]) for c in range(used))), F.col("curve") + 1)
+    near = F.explode(F.sequence(F.greatest(F.col("window") - reach, end(0)), F.least(F.col("window") + reach, end(1)))).alias("window")
+    asked = searched.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding", "curve", near)
+    others = searched.where("not is_query").select("vec_id", "embedding", "curve", "window")
+    found = asked.groupBy("curve", "window").cogroup(others.groupBy("curve", "window")).applyInPandas(score, SIDES + "double")
     return ranked(found, k)
 
 
