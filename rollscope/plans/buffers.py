@@ -25,10 +25,14 @@ def emergency_reorder_interval(t: Tables, p: Params = DEFAULTS) -> DataFrame:
         .groupBy("order_id", *SELLER_KEY).agg(F.min("requested_ts").alias("requested_ts"))
         .withColumn("day", calendar_day("requested_ts"))
     )
-    before = Window.partitionBy(*SELLER_KEY).orderBy("requested_ts", "order_id")
-    gaps = orders.withColumn("days", F.date_diff("day", F.lag("day").over(before)))
+    # Orders of one day are 0 days apart, so only a seller's days are sorted, however many orders they have.
+    days = orders.groupBy(*SELLER_KEY, "day").agg(F.count(F.lit(1)).alias("orders"))
+    since = F.date_diff("day", F.lag("day").over(Window.partitionBy(*SELLER_KEY).orderBy("day")))
+    interval = lambda days, n: F.struct(days.alias("days"), n.cast("long").alias("n"))
+    same_day = F.when(F.col("day").isNotNull(), F.lit(0))
+    gaps = days.withColumn("since", since).select(*SELLER_KEY, F.inline(F.array(interval(F.col("since"), F.lit(1)), interval(same_day, F.col("orders") - 1)))).filter("n > 0")
     # Equal intervals of a seller are counted first, so a very active seller adds few rows to its tier.
-    counts = gaps.groupBy(*SELLER_KEY, "days").agg(F.count(F.lit(1)).alias("n"))
+    counts = gaps.groupBy(*SELLER_KEY, "days").agg(F.sum("n").alias("n"))
     per_value = tiered(counts, t, p).groupBy("sub_segment", "days").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("sellers")
     )

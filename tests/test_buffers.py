@@ -21,6 +21,12 @@ def test_days_between_emergency_orders(spark):
     assert rows(got) == [("SMB1", 1, 1, 3, 13 / 3, 3, 10), ("SMB2", 1, 0, 0, None, None, None)]
 
 
+def test_only_days_of_a_seller_are_sorted(spark):
+    plan = buffers.emergency_reorder_interval(fx.build(spark), fx.PARAMS)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "lag(" in line]
+    assert windows and not any("requested_ts" in line or "order_id" in line for line in windows)
+
+
 def test_chats_take_the_nearest_stock_level(spark):
     t = fx.build(spark)
     # Chats of seller 1 on 10 April at 9:00 and 15:00 convert; seller 2's on 11 April at 10:00 does not.
