@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollscope.llm.batches import read_table
+from rollscope.llm.divergence import source_divergence
 from rollscope.llm.language import identify_language, train_language_model
 from rollscope.llm.lines import drop_lines, repeated_line_bitmaps
 from rollscope.llm.mixing import mix_sources
 from rollscope.llm.near_copies import near_copy_groups
 from rollscope.llm.pages import extract_main_text
+from rollscope.llm.phrases import collocations
 from rollscope.llm.quality import score_quality, train_quality_model
 from rollscope.llm.secrets import find_secrets, identifier_dictionary
+from rollscope.llm.similar_texts import similar_text_groups
 from rollscope.llm.tokens import read_vocabulary, round_trip
 from rollscope.llm.vectors import nearest_vectors, top_scores
 
@@ -102,3 +105,18 @@ def vector_top_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length in code points."""
     return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of each language's sources differ, and the terms that stand out in each source."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def document_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 80% of their distinct five-word shingles."""
+    return similar_text_groups(read_table(spark, folder, "documents"))
