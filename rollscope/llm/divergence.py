@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollscope.llm.batches import saved
-from rollscope.llm.grams import parts_of
+from rollscope.llm.grams import parts_of, pieces
 
 LETTERS = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256))
-MOST_HELD = 500_000  # rows that a task gathers before it works on them or hands them on
+MOST_HELD = 250_000  # rows that a task gathers before it works on them or hands them on
 BLOCK = 256  # sources compared with each other at once
 SHARE = 1_000_000_000
 TERMS_PER_TASK = 20_000
@@ -45,7 +45,7 @@ def term_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict = defaultdict(lambda: (Counter(), Counter()))
-        for batch in batches:
+        for batch in pieces(batches):
             columns = (batch.column("lang"), batch.column("source"), batch.column("text").cast(pa.binary()))
             for lang, source, text in zip(*(c.to_pylist() for c in columns)):
                 words, docs = held[lang, source]

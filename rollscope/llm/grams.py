@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MOST_WORDS = 1_000_000  # words whose hashes a task remembers
+MOST_WORDS = 250_000  # words whose hashes a task remembers
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio, an odd number that spreads bits
 
 
@@ -37,7 +37,7 @@ def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(32)
 
 
-def parts_of(data: bytes, separator: bytes, size: int = 8 << 20) -> Iterator[bytes]:
+def parts_of(data: bytes, separator: bytes, size: int = 4 << 20) -> Iterator[bytes]:
     """``data`` in parts of about ``size`` bytes, each but the last ending with ``separator``."""
     start = 0
     while start < len(data):
@@ -67,7 +67,7 @@ def is_marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in batches of about ``size`` bytes (or one larger row)."""
     for batch in batches:
         step = max(1, batch.num_rows * size // max(batch.nbytes, size))

@@ -21,20 +21,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollscope.llm.batches import saved
-from rollscope.llm.grams import WordHashes, hash_filter, is_marked, joined, parts_of
+from rollscope.llm.grams import WordHashes, hash_filter, is_marked, joined, parts_of, pieces
 
 BREAK = b"\xff"  # no UTF-8 text holds this byte
 PUNCTUATION = b".,;:!?\n\x0b\x0c\r"
 CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + PUNCTUATION, b"abcdefghijklmnopqrstuvwxyz " + BREAK * len(PUNCTUATION))
 LONGEST = 4  # words in a phrase
 PATH_WORDS = 60  # longer paths are kept in parts of this many words and the three after them
-MOST_HELD = 500_000  # distinct paths that a task sums before it hands them on
+MOST_HELD = 200_000  # distinct paths that a task sums before it hands them on
 
 
 def worded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
     """Texts of a language in lists of words with breaks around pieces, and the words' hashes (0 for a break)."""
     hashes = WordHashes(BREAK)
-    for batch in batches:
+    for batch in pieces(batches):
         texts = defaultdict(list)
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
             texts[lang].append(text)
