@@ -5,9 +5,9 @@ made of that word and up to three after it. Edges that start alike leave the sam
 node, so a shorter phrase occurs as often as the edges that begin with it together,
 those cut short by the end of a piece included.
 
-A word pair that occurs too rarely is in no phrase worth counting, and the graph is
-cut there. What lies between two cuts is an unbranched path, kept as one row with
-its weight; equal paths are summed before they are unfolded into edges.
+A word pair or triple that occurs too rarely is in no phrase worth counting, and the
+graph is cut there. What lies between two cuts is an unbranched path, kept as one row
+with its weight; equal paths are summed before they are unfolded into edges.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,29 +45,43 @@ def worded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]
                 yield lang, words, hashes.of(words)
 
 
-def pair_hashes(lang: str, words: np.ndarray) -> np.ndarray:
-    """A hash for each word and the next one in a language."""
-    return joined(joined(words[:-1], words[1:]), np.uint64(WordHashes()[lang.encode()]))
+class FrequentGrams:
+    """Which word pairs and triples of a text may be frequent, by filters that miss none; with no filter, all may."""
 
+    def __init__(self, lang: str, words: np.ndarray, filters: list[np.ndarray]) -> None:
+        seed = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+        self.hashes = [joined(joined(words[:-1], words[1:]), seed)]
+        self.hashes.append(joined(self.hashes[0][:-1], words[2:]))
+        pairs = (words[:-1] > 0) & (words[1:] > 0)
+        if filters:
+            pairs &= is_marked(filters[0], self.hashes[0])
+        triples = pairs[:-1] & pairs[1:]
+        if len(filters) > 1:
+            triples &= is_marked(filters[1], self.hashes[1])
+        self.frequent = [pairs, triples]
 
-def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
-    """Hashes of all word pairs that occur at least ``least`` times in a language, and of few others."""
+
+def frequent_grams(texts: DataFrame, least: int, filters: list[np.ndarray]) -> np.ndarray:
+    """A filter for the word pairs that occur at least ``least`` times in a language; given that one, for the triples."""
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(shared.value)
         for lang, _, words in worded(batches):
-            inside = (words[:-1] > 0) & (words[1:] > 0)
-            pairs, counts = np.unique(pair_hashes(lang, words)[inside], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
+            grams = FrequentGrams(lang, words, shared.value)
+            found, counts = np.unique(grams.hashes[size][grams.frequent[size]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
-    return texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    counts = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return hash_filter(counts.where(F.col("n") >= least), "gram")
 
 
-def weighted_paths(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
+def weighted_paths(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """Distinct paths of each language with their number of occurrences, ``n``.
 
-    The last ``ahead`` words of a path start no edge: they are the first of the next part.
+    The last ``ahead`` words of a path start no edge: they are the first of the next one.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def rows(held: dict[str, Counter]) -> pa.RecordBatch:
         found = [(lang, path, ahead, n) for lang, counts in held.items() for (path, ahead), n in counts.items()]
@@ -74,20 +89,24 @@ def weighted_paths(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
         arrays = [pa.array(langs, pa.string()), pa.array(paths, pa.binary()).cast(pa.string()), pa.array(ahead, pa.int32()), pa.array(n, pa.int64())]
         return pa.RecordBatch.from_arrays(arrays, ["lang", "path", "ahead", "n"])
 
-    def parts(words: list[bytes], starts: list[int], ends: list[int]) -> Iterator[tuple[bytes, int]]:
-        for start, end in zip(starts, ends):
+    def parts(words: list[bytes], starts: list[int], ends: list[int], ahead: list[bool]) -> Iterator[tuple[bytes, int]]:
+        for start, end, more in zip(starts, ends, ahead):
             while end - start > PATH_WORDS + LONGEST - 1:
                 yield b" ".join(words[start : start + PATH_WORDS + LONGEST - 1]), LONGEST - 1
                 start += PATH_WORDS
-            yield b" ".join(words[start:end]), 0
+            yield b" ".join(words[start:end]), int(more)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter] = defaultdict(Counter)
         for lang, words, hashes in worded(batches):
-            goes_on = (hashes[:-1] > 0) & (hashes[1:] > 0) & is_marked(shared.value, pair_hashes(lang, hashes))
-            starts = np.flatnonzero((hashes > 0) & ~np.append(False, goes_on))
-            ends = np.flatnonzero((hashes > 0) & ~np.append(goes_on, False)) + 1
-            held[lang].update(parts(words, starts.tolist(), ends.tolist()))
+            pairs, triples = FrequentGrams(lang, hashes, shared.value).frequent
+            goes_on, comes_on = np.append(pairs, False), np.append(False, pairs)
+            # A word between two frequent pairs that make no frequent triple ends one path and starts the next.
+            turns = goes_on & comes_on
+            turns[1:-1] &= ~triples
+            starts = np.flatnonzero((hashes > 0) & ~comes_on | turns)
+            ends = (hashes > 0) & ~goes_on | turns
+            held[lang].update(parts(words, starts.tolist(), (np.flatnonzero(ends) + 1).tolist(), turns[ends].tolist()))
             if sum(map(len, held.values())) > MOST_HELD:
                 yield rows(held)
                 held.clear()
@@ -110,7 +129,8 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataFram
     text is empty, a NULL lang is ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    paths = weighted_paths(texts, hash_filter(frequent_pairs(texts, least), "pair"))
+    pairs = frequent_grams(texts, least, [])
+    paths = weighted_paths(texts, [pairs, frequent_grams(texts, least, [pairs])])
     words = paths.select("lang", "ahead", "n", F.split("path", " ").alias("words"))
     starts = F.sequence(F.lit(1), F.size("words") - F.col("ahead"))
     grams = words.select("lang", "n", F.explode(F.transform(starts, lambda i: word_slice(F.col("words"), i, F.lit(LONGEST)))).alias("gram"))
