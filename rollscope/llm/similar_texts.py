@@ -38,8 +38,8 @@ MOST_ENUMERATED = 64  # the boundary between small and large sets is at most thi
 BLOCK = 32  # members of a list that are compared pair by pair at first
 
 
-def shingles(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted hashes of a text's distinct shingles; a text of fewer words has one, its whole sequence."""
+def runs(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
+    """Hashes of all runs of ``size`` words in a text; a text of fewer words has one, its whole sequence."""
     words = [hashes.of(part.split()) for part in parts_of(text.translate(WORDS), b" ")]
     words = np.concatenate(words) if words else np.zeros(0, np.uint64)
     if not len(words):
@@ -48,7 +48,12 @@ def shingles(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
     found = words[:last]
     for k in range(1, min(size, len(words))):
         found = joined(found, words[k : k + last])
-    return np.unique(found)
+    return found
+
+
+def shingles(text: bytes | None, size: int, hashes: WordHashes) -> np.ndarray:
+    """Sorted hashes of a text's distinct shingles."""
+    return np.unique(runs(text or b"", size, hashes))
 
 
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -57,8 +62,9 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in pieces(batches):
-            sets = [shingles(t or b"", size, hashes) for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            found, counts = np.unique(np.concatenate(sets), return_counts=True)
+            # A few shingles that reach from one text into the next do no harm here.
+            texts = b" ".join(t for t in batch.column("text").cast(pa.binary()).to_pylist() if t)
+            found, counts = np.unique(runs(texts, size, hashes), return_counts=True)
             many = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(counts[many])], ["shingle", "n"])
 
@@ -66,13 +72,18 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return counts.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toPandas()["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
-def head_size(n: int, percent: int) -> int:
-    """How many of a set's first shingles hold one that a similar set has too."""
-    return n - -(-n * percent // 100) + 1
+def head_size(n: int, percent: int, common: int = 1) -> int:
+    """How many of a set's first shingles hold the first ``common`` that a similar set has too."""
+    return n - -(-n * percent // 100) + common
+
+
+def sure_to_share(n: int) -> int:
+    """How many shared shingles are looked for in a set's head: more tell similar sets from those with a passage in common."""
+    return 2 + n // 10
 
 
 def shingle_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, id, n, head): a digest of each row's shingle set, its size, and its head with one more shingle, in the common order."""
+    """(doc_id, id, n, head): a digest of each row's shingle set, its size, and its first shingles in the common order."""
     common = common_shingles(docs, size)
     order = np.argsort(common)
     shared = docs.sparkSession.sparkContext.broadcast((common[order], order))
@@ -81,14 +92,14 @@ def shingle_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
         known, ranks = shared.value
         hashes, digests, sizes, heads = WordHashes(), [], [], []
         for text in column.cast(pa.binary()).to_pylist():
-            found = shingles(text or b"", size, hashes)
+            found = shingles(text, size, hashes)
             digests.append(xxhash.xxh3_128_digest(found.tobytes()))
             sizes.append(len(found))
             if len(known) and len(found):
                 at = np.searchsorted(known, found).clip(max=len(known) - 1)
                 rank = np.where(known[at] == found, ranks[at], -1)
                 found = found[np.argsort(rank, kind="stable")]
-            heads.append(found[: head_size(len(found), percent) + 1].view(np.int64))
+            heads.append(found[: head_size(len(found), percent, sure_to_share(len(found)))].view(np.int64))
         return [pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), pa.array(heads, pa.list_(pa.int64()))]
 
     fields = [StructField("id", BinaryType()), StructField("n", LongType()), StructField("head", ArrayType(LongType()))]
@@ -96,34 +107,39 @@ def shingle_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def listed(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, id, n): the sets that share a key with another, where all similar sets do.
+    """(key, id, n, count): the sets that share a key with another, where all similar sets do, and how many have it.
 
     ``sets`` has one row per distinct set.
     """
-    single = F.slice("head", F.lit(1), F.expr(f"int(n - (n * {percent} + 99) div 100 + 1)"))
-    shared = sets.select(F.explode(single).alias("key")).groupBy("key").count().where("count > 1")
-    shared = saved(shared, "shared-shingles")
+    repeated = lambda keys: keys.join(keys.groupBy("key").count().where("count > 1"), "key")
+    shared = sets.select(F.explode("head").alias("key")).groupBy("key").count().where("count > 1")
     marks = sets.sparkSession.sparkContext.broadcast(hash_filter(shared, "key"))
 
-    def likely(column: pa.Array) -> list[pa.Array]:
-        kept = []
-        for keys in column.to_pylist():
-            keys = np.array(keys, np.int64)
-            kept.append(keys[is_marked(marks.value, keys.view(np.uint64))])
-        return [pa.array(kept, pa.list_(pa.int64()))]
-
-    few = add_columns(sets.select("id", "n", single.alias("keys")), "keys", [StructField("keys", ArrayType(LongType()))], likely)
-    lists = saved(few.select("id", "n", F.explode("keys").alias("key")).join(shared, "key").select("key", "id", "n", "count"), "shingle-lists")
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for own, n, head in zip(batch.column("id").to_pylist(), batch.column("n").to_pylist(), batch.column("head")):
+                head = head.values.to_numpy()
+                marked = is_marked(marks.value, head.view(np.uint64))
+                # A similar set may be smaller, and then shows fewer of its shingles.
+                if n > 1 and marked.sum() >= sure_to_share(-(-n * percent // 100)):
+                    first = head_size(n, percent)
+                    found.append((own, n, head[:first][marked[:first]], head[: first + 1] if n <= MOST_ENUMERATED else None))
+            ids, sizes, keys, heads = zip(*found) if found else ((), (), (), ())
+            arrays = [pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(heads, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "n", "keys", "head"])
+
+    few = saved(sets.select("id", "n", "head").mapInArrow(likely, "id binary, n long, keys array<long>, head array<long>"), "likely-sets")
+    lists = saved(repeated(few.select(F.explode("keys").alias("key"), "id", "n")), "shingle-lists")
 
     small = F.col("n") <= MOST_ENUMERATED * 2
     scans = {r["n"]: r["cost"] for r in lists.where(small).groupBy("n").agg(F.sum("count").alias("cost")).collect()}
-    sizes = {r["n"]: r["count"] for r in sets.where(small).groupBy("n").count().collect()}
+    sizes = {r["n"]: r["sets"] for r in few.where(small).groupBy("n").agg(F.count("*").alias("sets")).collect()}
     limit = boundary(sizes, scans, percent)
 
     pairs = F.expr("flatten(transform(sequence(1, size(head) - 1), i -> transform(slice(head, i + 1, size(head)), other -> xxhash64(head[i - 1], other))))")
-    subsets = sets.where((F.col("n") <= limit) & (F.size("head") > 1)).select(F.explode(pairs).alias("key"), "id", "n")
-    repeated = subsets.groupBy("key").count().where("count > 1")
-    return saved(lists.where(F.col("n") * 100 >= (limit + 1) * percent).unionByName(subsets.join(repeated, "key")), "shingle-lists")
+    subsets = few.where(F.col("n") <= limit).select(F.explode(pairs).alias("key"), "id", "n")
+    return saved(lists.where(F.col("n") * 100 >= (limit + 1) * percent).unionByName(repeated(subsets)), "shingle-lists")
 
 
 def boundary(sizes: dict[int, int], scans: dict[int, int], percent: int) -> int:
@@ -131,27 +147,25 @@ def boundary(sizes: dict[int, int], scans: dict[int, int], percent: int) -> int:
 
     Sets just below it are scanned too, since they can be similar to larger ones.
     """
-    pairs = lambda n: comb(min(n, head_size(n, percent) + 1), 2)
+    pairs = lambda n: comb(head_size(n, percent, 2), 2)
     cost = lambda limit: sum(c * pairs(n) for n, c in sizes.items() if n <= limit) + sum(c for n, c in scans.items() if n * 100 >= (limit + 1) * percent)
     return min(range(MOST_ENUMERATED + 1), key=cost)
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """(id, body): all shingles of the sets with the given ``id``, made again from the texts and sorted."""
+    """(doc_id, id, n, body) of all rows, made again from the texts; ``body`` has all shingles of sets in ``ids`` (id), else mostly NULL."""
     marks = docs.sparkSession.sparkContext.broadcast(hash_filter(ids.select(F.xxhash64("id").alias("hash")), "hash"))
 
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make(column: pa.Array) -> list[pa.Array]:
         hashes = WordHashes()
-        for batch in pieces(batches):
-            bodies = {}
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
-                found = shingles(text or b"", size, hashes)
-                bodies[xxhash.xxh3_128_digest(found.tobytes())] = found.view(np.int64)
-            hashed = np.fromiter((xxhash.xxh64_intdigest(i, 42) for i in bodies), np.uint64, len(bodies))  # as F.xxhash64 does
-            kept = [pair for pair, marked in zip(bodies.items(), is_marked(marks.value, hashed)) if marked]
-            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in kept], pa.binary()), pa.array([b for _, b in kept], pa.list_(pa.int64()))], ["id", "body"])
+        found = [shingles(text, size, hashes) for text in column.cast(pa.binary()).to_pylist()]
+        digests = [xxhash.xxh3_128_digest(f.tobytes()) for f in found]
+        marked = is_marked(marks.value, np.array([xxhash.xxh64_intdigest(d, 42) for d in digests], np.uint64))  # as F.xxhash64 does
+        bodies = [f.view(np.int64) if m else None for f, m in zip(found, marked)]
+        return [pa.array(digests, pa.binary()), pa.array(list(map(len, found)), pa.int64()), pa.array(bodies, pa.list_(pa.int64()))]
 
-    return saved(docs.select("text").mapInArrow(make, "id binary, body array<long>").dropDuplicates(["id"]), "shingle-sets")
+    fields = [StructField("id", BinaryType()), StructField("n", LongType()), StructField("body", ArrayType(LongType()))]
+    return saved(add_columns(docs.select("doc_id", "text"), "text", fields, make, keep=["doc_id"]), "shingle-sets")
 
 
 def block_links(members: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
@@ -217,11 +231,12 @@ def similar_text_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     has. The component is named after the smallest doc_id reachable over links; it is NULL only if no
     document in it has one. Texts without words, NULL ones among them, have no shingles and no links.
     """
-    rows = saved(shingle_heads(docs, size, percent), "shingle-heads")
+    heads = shingle_heads(docs, size, percent)
     label = F.struct(F.min("doc_id").isNull().alias("unnamed"), F.min("doc_id").alias("doc_id"), "id")
-    sets = saved(rows.where("n > 0").groupBy("id").agg(label.alias("first"), F.count("*").alias("rows"), F.first("n").alias("n"), F.first("head").alias("head")), "distinct-shingle-sets")
+    sets = saved(heads.where("n > 0").groupBy("id").agg(label.alias("first"), F.count("*").alias("rows"), F.first("n").alias("n"), F.first("head").alias("head")), "distinct-shingle-sets")
     members = listed(sets, percent)
-    bodies = shingle_sets(docs, members.select("id").distinct(), size)
+    rows = shingle_sets(docs, members.select("id").distinct(), size)
+    bodies = saved(rows.where("body is not null").select("id", "body").dropDuplicates(["id"]), "distinct-shingle-sets")
     prints = sets.select(F.col("id").alias("fingerprint"), "first")
     links = saved(block_links(members, bodies, percent), "shingle-links")
     rest = saved(remaining_links(members, components(prints, links), bodies, percent), "shingle-links")
