@@ -55,9 +55,9 @@ def hash_filter(rows: DataFrame, column: str, bits: int = 1 << 26) -> np.ndarray
     """
     place = F.col(column).bitwiseAND(F.lit(bits - 1))
     words = rows.select(place.alias("place")).selectExpr("int(shiftright(place, 6)) AS word", "shiftleft(1L, int(place & 63)) AS bit")
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(bits // 64, np.int64)
-    table[found["word"]] = found["bits"]
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
     return table.view(np.uint64)
 
 

@@ -69,7 +69,7 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(counts[many])], ["shingle", "n"])
 
     counts = docs.select("text").mapInArrow(repeats, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toPandas()["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
+    return counts.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toArrow()["shingle"].to_numpy().view(np.uint64)[::-1]
 
 
 def head_size(n: int, percent: int, common: int = 1) -> int:
