@@ -11,8 +11,8 @@ Any order gives all links; a rough one by frequency, rare shingles first, keeps
 passages that many documents share out of the heads.
 
 A group of near copies shares its lists, and most of its members are linked many
-times over. Members first meet in small blocks, which joins most of them. Pairs in
-the same list are then compared only where no chain of links joins them already.
+times over. Members first meet in small blocks, which joins most of them. Only those outside a list's
+largest chain of links are then compared with all members of the list.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ WORDS = bytes(0x20 if b in b"\t\n\x0b\x0c\r" else b for b in range(256)).lower()
 MOST_COMMON = 1 << 17  # shingles whose frequency decides their place in the order
 MOST_ENUMERATED = 64  # the boundary between small and large sets is at most this size
 BLOCK = 32  # members of a list that are compared pair by pair at first
+TILE = 128  # members of a list that are compared with as many others at once
+CENTRAL = 4  # members of a long list that are compared with all others in it
 
 
 def runs(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
@@ -120,11 +122,11 @@ def listed(sets: DataFrame, percent: int) -> DataFrame:
             found = []
             for own, n, head in zip(batch.column("id").to_pylist(), batch.column("n").to_pylist(), batch.column("head")):
                 head = head.values.to_numpy()
-                marked = is_marked(marks.value, head.view(np.uint64))
-                # A similar set may be smaller, and then shows fewer of its shingles.
-                if n > 1 and marked.sum() >= sure_to_share(-(-n * percent // 100)):
-                    first = head_size(n, percent)
-                    found.append((own, n, head[:first][marked[:first]], head[: first + 1] if n <= MOST_ENUMERATED else None))
+                marked = head[is_marked(marks.value, head.view(np.uint64))]
+                # A similar set may be smaller, and then shows fewer of its shingles. All but the last of these can be left out.
+                least = sure_to_share(-(-n * percent // 100))
+                if n > 1 and len(marked) >= least:
+                    found.append((own, n, marked[: len(marked) - least + 1], head[: head_size(n, percent, 2)] if n <= MOST_ENUMERATED else None))
             ids, sizes, keys, heads = zip(*found) if found else ((), (), (), ())
             arrays = [pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(heads, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, ["id", "n", "keys", "head"])
@@ -204,23 +206,65 @@ def block_links(members: DataFrame, bodies: DataFrame, percent: int) -> DataFram
             yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in zip(*links)], ["a", "b"])
 
     longest = F.slice(F.sort_array(F.collect_list(F.struct("count", "key")), asc=False), 1, 2)
-    homes = members.groupBy("id").agg(longest.alias("homes")).select("id", F.explode("homes").alias("home"))
-    blocks = homes.select("id", "home.key", F.pmod(F.xxhash64("home.key", "id"), F.ceil(F.col("home.count") / BLOCK)).alias("block"))
+    homes = members.groupBy("id").agg(longest.alias("homes"), F.sum("count").alias("shared")).select("id", "shared", F.explode("homes").alias("home"))
+    placed = homes.select("id", "shared", "home.key", F.ceil(F.col("home.count") / BLOCK).alias("blocks"))
+    own = placed.select("id", "key", F.pmod(F.xxhash64("key", "id"), "blocks").alias("block"))
+    # Every block also gets the members that have most in common with others: the text that a group was copied from is similar to most copies.
+    central = placed.where("blocks > 1").groupBy("key", "blocks", F.pmod(F.xxhash64("id"), F.lit(CENTRAL)).alias("_salt")).agg(F.max_by("id", "shared").alias("id"))
+    blocks = own.unionByName(central.select("id", "key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))).distinct()
     return blocks.join(bodies, "id").repartition("key", "block").sortWithinPartitions("key", "block").select("key", "block", "id", "body").mapInArrow(link, "a binary, b binary")
 
 
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set on the left has in common with each on the right."""
+    found, places = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    owner = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in (*left, *right)])
+    many = np.bincount(places) > 1
+    places, owner = (np.cumsum(many) - 1)[places[many[places]]], owner[many[places]]
+    order = np.argsort(places, kind="stable")
+    places, owner = places[order], owner[order]
+    both = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, int(many.sum()), 8192):
+        a, b = np.searchsorted(places, (start, start + 8192))
+        has = np.zeros((len(left) + len(right), 8192), np.float32)
+        has[owner[a:b], places[a:b] - start] = 1
+        both += (has[: len(left)] @ has[len(left) :].T).astype(np.int64)
+    return both
+
+
 def remaining_links(members: DataFrame, chains: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between sets that share a list but no chain yet: all pairs of the list that no chain joins are compared."""
-    placed = saved(members.join(chains.select(F.col("fingerprint").alias("id"), F.col("component.id").alias("chain")), "id", "left").select("key", "id", "n", F.coalesce("chain", "id").alias("chain")), "chained-lists")
-    # Members of the list's largest chain are compared with the others, but not among themselves.
-    largest = placed.groupBy("key", "chain").count().groupBy("key").agg(F.max_by("chain", "count").alias("largest"), F.count("*").alias("chains")).where("chains > 1")
-    others = placed.join(largest.drop("chains"), "key").where("chain != largest").select("key", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("chain").alias("_chain"), "largest")
-    near = (F.col("n") * 100 >= F.col("n_a") * percent) & (F.col("n_a") * 100 >= F.col("n") * percent)
-    once = (F.col("chain") == F.col("largest")) | (F.col("a") < F.col("id"))
-    pairs = others.join(placed, "key").where((F.col("chain") != F.col("_chain")) & near & once).select("a", F.col("id").alias("b")).distinct()
-    side = lambda name: bodies.select(F.col("id").alias(name), F.col("body").alias(f"body_{name}"))
-    both = F.size(F.array_intersect("body_a", "body_b"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(both * 100 >= (F.size("body_a") + F.size("body_b") - both) * percent).select("a", "b")
+    """Links (a, b) between similar sets of one list that no chain of links joins yet.
+
+    The members of a list that are not in its largest chain are compared with all its
+    members, in blocks of both.
+    """
+    placed = saved(members.join(chains.select(F.col("fingerprint").alias("id"), F.col("component.id").alias("chain")), "id", "left").select("key", "id", F.coalesce("chain", "id").alias("chain")), "chained-lists")
+    counts = placed.groupBy("key", "chain").count().groupBy("key").agg(F.max_by("chain", "count").alias("largest"), F.sum("count").alias("members"), F.max("count").alias("joined")).where("members > joined")
+    blocks = lambda many: F.ceil(many / TILE)
+    dealt = placed.join(counts, "key").select(
+        "key", "id", "chain", (F.col("chain") != F.col("largest")).alias("apart"),
+        blocks(F.col("members") - F.col("joined")).alias("rows"), blocks(F.col("members")).alias("columns"), F.xxhash64("id", "key").alias("draw"),
+    )
+    own = lambda name: F.pmod("draw", name)
+    every = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
+    left = dealt.where("apart").select("key", own("rows").alias("row"), every("columns").alias("column"), F.lit(True).alias("left"), "id", "chain")
+    right = dealt.select("key", every("rows").alias("row"), own("columns").alias("column"), F.lit(False).alias("left"), "id", "chain")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("key", "row", "column", "left", "id", "chain")), batch.column("body")))
+        for _, group in groupby(rows, lambda row: row[:3]):
+            sides: tuple[list, list] = ([], [])
+            for *_, is_left, own, chain, body in group:
+                sides[not is_left].append((own, chain, body.values.to_numpy()))
+            if all(sides):
+                (ids, chain, sets), (others, chains, theirs) = (zip(*side) for side in sides)
+                both, size = overlaps(sets, theirs), lambda side: np.array(list(map(len, side)))
+                linked = both * 100 >= (size(sets)[:, None] + size(theirs) - both) * percent
+                a, b = np.nonzero(linked & (np.array(chain, object)[:, None] != np.array(chains, object)))
+                yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i in a], pa.binary()), pa.array([others[i] for i in b], pa.binary())], ["a", "b"])
+
+    tile = ["key", "row", "column"]
+    return left.unionByName(right).join(bodies, "id").repartition(*tile).sortWithinPartitions(*tile).select(*tile, "left", "id", "chain", "body").mapInArrow(compare, "a binary, b binary").distinct()
 
 
 def similar_text_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
