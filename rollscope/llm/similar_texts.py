@@ -235,16 +235,17 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 def remaining_links(members: DataFrame, chains: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between similar sets of one list that no chain of links joins yet.
 
-    The members of a list that are not in its largest chain are compared with all its
-    members, in blocks of both.
+    Members of lists with the same largest chain are brought together; those outside that
+    chain are compared with all of them, in blocks of both.
     """
     placed = saved(members.join(chains.select(F.col("fingerprint").alias("id"), F.col("component.id").alias("chain")), "id", "left").select("key", "id", F.coalesce("chain", "id").alias("chain")), "chained-lists")
-    counts = placed.groupBy("key", "chain").count().groupBy("key").agg(F.max_by("chain", "count").alias("largest"), F.sum("count").alias("members"), F.max("count").alias("joined")).where("members > joined")
+    largest = placed.groupBy("key", "chain").count().groupBy("key").agg(F.max_by("chain", F.struct("count", "chain")).alias("near"), F.count("*").alias("chains")).where("chains > 1")
+    # Similar sets share many lists. Those with the same largest chain are merged, so that their members meet once.
+    around = saved(placed.join(largest, "key").select("near", "id", "chain").distinct(), "lists-by-chain")
+    apart = F.col("chain") != F.col("near")
     blocks = lambda many: F.ceil(many / TILE)
-    dealt = placed.join(counts, "key").select(
-        "key", "id", "chain", (F.col("chain") != F.col("largest")).alias("apart"),
-        blocks(F.col("members") - F.col("joined")).alias("rows"), blocks(F.col("members")).alias("columns"), F.xxhash64("id", "key").alias("draw"),
-    )
+    counts = around.groupBy("near").agg(blocks(F.count_if(apart)).alias("rows"), blocks(F.count("*")).alias("columns"))
+    dealt = around.join(counts, "near").select(F.col("near").alias("key"), "id", "chain", apart.alias("apart"), "rows", "columns", F.xxhash64("id", "near").alias("draw"))
     own = lambda name: F.pmod("draw", name)
     every = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
     left = dealt.where("apart").select("key", own("rows").alias("row"), every("columns").alias("column"), F.lit(True).alias("left"), "id", "chain")
