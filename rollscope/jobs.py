@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rollscope.config import DEFAULTS, Params
-from rollscope.plans import buffers, funnels, history, ingest, models, quality, report, sellers, supply, volume
+from rollscope.plans import attribution, buffers, distinct, funnels, history, ingest, models, quality, report, sellers, supply, volume
 from rollscope.session import job_folder
 from rollscope.sources.tables import Tables
 from rollscope.streaming import jobs as streams
@@ -182,3 +182,9 @@ stream_shipment_status = _streaming(streams.stream_shipment_status)
 conversion_propensity_model = _on_tables(models.conversion_propensity_model)
 volume_drop_model = _on_tables(models.volume_drop_model)
 emergency_demand_forecast = _on_tables(models.emergency_demand_forecast)
+
+# Chats matched to single orders, waiting times and distinct counts.
+one_to_one_attribution = _writing(attribution.one_to_one_attribution)
+time_to_order_curve = _on_tables(attribution.time_to_order_curve)
+distinct_cube = _on_tables(distinct.distinct_cube)
+seller_sketch_table = _writing(distinct.seller_sketch_table)

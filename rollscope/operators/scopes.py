@@ -46,10 +46,11 @@ def topic_contacts(
     start: date | None = None,
     end: date | None = None,
     keep_unknown_sellers: bool = False,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """In-scope support chats: site, support line and exact topic, from ``start``.
 
-    Returns the chat rows (copies included) with ``day`` added. Unless
+    Returns the chat rows (copies included) with ``day`` and the columns ``also`` added. Unless
     ``keep_unknown_sellers``, chats without a seller or from an excluded
     account are dropped.
     """
@@ -63,7 +64,15 @@ def topic_contacts(
         df = df.filter(F.col("created_ts") < ts_bound(df, "created_ts", end))
     if not keep_unknown_sellers:
         df = df.filter(known_seller("seller_id", p.excluded_sellers))
-    return df.select("contact_id", "seller_id", "site", "created_ts", calendar_day("created_ts").alias("day"))
+    return df.select("contact_id", "seller_id", "site", "created_ts", calendar_day("created_ts").alias("day"), *also)
+
+
+def first_loaded_contacts(contacts: DataFrame, p: Params) -> DataFrame:
+    """In-scope support chats, each once: the copy that was loaded first."""
+    columns = ["created_ts", "seller_id", "site", "day"]
+    first = F.min(F.struct("loaded_ts", *columns)).alias("_first")
+    rows = topic_contacts(contacts, p, also=("loaded_ts",)).groupBy("contact_id").agg(first)
+    return rows.select("contact_id", *(F.col(f"_first.{c}").alias(c) for c in columns))
 
 
 def _orders(orders: DataFrame, cond: Column, p: Params, scoped: bool) -> DataFrame:
