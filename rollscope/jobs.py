@@ -177,6 +177,7 @@ stream_emergency_orders = _streaming(streams.stream_emergency_orders)
 stream_late_arrivals = _streaming(streams.stream_late_arrivals)
 stream_hourly_contacts = _streaming(streams.stream_hourly_contacts)
 stream_shipment_status = _streaming(streams.stream_shipment_status)
+unanswered_chat_alerts = _streaming(streams.unanswered_chat_alerts)
 
 # Models.
 conversion_propensity_model = _on_tables(models.conversion_propensity_model)

@@ -74,19 +74,26 @@ def one_to_one_attribution(t: Tables, folder: str, p: Params) -> DataFrame:
     )
 
 
+def order_outlook(chats: DataFrame, days: DataFrame) -> DataFrame:
+    """For each seller, site and day in ``chats``: ``first_ts``, the day's first order, and ``later_ts``, the first one on a later day.
+
+    ``days`` has one row (seller_id, site, day, first_ts) for each day with an order.
+    """
+    chat_days = chats.select(*DAY_KEY).distinct().withColumn("first_ts", F.lit(None).cast(days.schema["first_ts"].dataType))
+    after = Window.partitionBy(*SELLER_KEY).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        days.unionByName(chat_days).groupBy(*DAY_KEY).agg(F.min("first_ts").alias("first_ts"))
+        .select(*DAY_KEY, "first_ts", F.min("first_ts").over(after).alias("later_ts"))
+    )
+
+
 def next_chat_order(contacts: DataFrame, orders: DataFrame) -> DataFrame:
     """``contacts`` with ``next_ts``, the seller's first chat order on the site at or after the chat, on any day.
 
     Orders of the chat's own day are searched by time, later days through one row for each day
     with an order, so that no task has to sort all that a large seller did.
     """
-    days = orders.groupBy(*DAY_KEY).agg(F.min("requested_ts").alias("first_ts"))
-    chat_days = contacts.select(*DAY_KEY).distinct().withColumn("first_ts", F.lit(None).cast(contacts.schema["created_ts"].dataType))
-    after = Window.partitionBy(*SELLER_KEY).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    later = (
-        days.unionByName(chat_days).groupBy(*DAY_KEY).agg(F.min("first_ts").alias("first_ts"))
-        .select(*DAY_KEY, F.min("first_ts").over(after).alias("later_ts"))
-    )
+    later = order_outlook(contacts, orders.groupBy(*DAY_KEY).agg(F.min("requested_ts").alias("first_ts"))).drop("first_ts")
     same = contacts.withColumn("_at", F.col("created_ts")).unionByName(orders.select(*DAY_KEY, F.col("requested_ts").alias("_at")), allowMissingColumns=True)
     coming = Window.partitionBy(*DAY_KEY).orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     order_at = F.when(F.col("contact_id").isNull(), F.col("_at"))

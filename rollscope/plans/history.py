@@ -15,7 +15,7 @@ from rollscope.plans import report, volume
 from rollscope.plans.funnels import daily_funnel
 from rollscope.plans.sellers import seller_profile
 from rollscope.plans.supply import latest_statuses, status_summary
-from rollscope.sources.sinks import BATCH_COL, read_dataset, read_keyed, read_marker, write_batch, write_dataset, write_marker
+from rollscope.sources.sinks import BATCH_COL, read_batches, read_dataset, read_keyed, read_marker, write_batch, write_dataset, write_marker
 from rollscope.sources.tables import Tables
 
 CONTACT_COLUMNS = ["contact_id", "seller_id", "site", "created_ts", "flavor", "topic", "subject", "loaded_ts"]
@@ -23,7 +23,10 @@ CONTACT_COLUMNS = ["contact_id", "seller_id", "site", "created_ts", "flavor", "t
 
 def batch_days(contacts: DataFrame) -> list[date]:
     """Calendar days of ``loaded_ts`` present, in order (a short list: one entry per day)."""
-    return [r[0] for r in contacts.select(calendar_day("loaded_ts").alias("d")).distinct().orderBy("d").collect()]
+    return [r[0] for r in contacts.filter(F.col("loaded_ts").isNotNull()).select(calendar_day("loaded_ts").alias("d")).distinct().orderBy("d").collect()]
+
+
+UNDATED_BATCH = 2**40  # after the batch of any load day
 
 
 def contacts_upsert(
@@ -43,7 +46,8 @@ def contacts_upsert(
     (``batches_per_commit``, default all). The last committed batch is recorded
     after each commit. A later run applies that load day again, since more of its
     chats may have arrived, and goes on from there; ``until`` stops after that
-    load day.
+    load day. Chats without a load time come after all others, in a batch that every full run
+    writes anew.
     """
     spark = t.spark
     contacts = t.contacts.filter(F.col("contact_id").isNotNull())
@@ -55,8 +59,6 @@ def contacts_upsert(
         for d in batch_days(contacts)
         if (done is None or d.isoformat() >= done) and (until is None or d <= until)
     ]
-    if done is None and not pending:
-        return contacts.select(*CONTACT_COLUMNS).limit(0)
     step = batches_per_commit or max(len(pending), 1)
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
@@ -65,7 +67,11 @@ def contacts_upsert(
         rows = rows.withColumn("_day", F.unix_date(day).cast("long")).select(*CONTACT_COLUMNS, "_day")
         write_batch(rows, table, batch_from="_day")
         write_marker(spark, progress, group[-1].isoformat())
-    return read_keyed(spark, table, ["contact_id"], keep="first", order=["loaded_ts"]).select(*CONTACT_COLUMNS)
+    columns = contacts.select(*CONTACT_COLUMNS)
+    undated = columns.filter(F.col("loaded_ts").isNull())
+    if until is None and not undated.isEmpty():
+        write_batch(undated, table, UNDATED_BATCH)
+    return read_keyed(spark, table, ["contact_id"], columns.schema, keep="first", order=["loaded_ts"]).select(*CONTACT_COLUMNS)
 
 
 def shipment_current_status(t: Tables, out: str, p: Params = DEFAULTS, batch: int = 0) -> DataFrame:
@@ -135,9 +141,10 @@ def write_segment_history(t: Tables, out: str, p: Params = DEFAULTS) -> DataFram
     table = os.path.join(out, "segment_history")
     last = read_marker(t.spark, os.path.join(out, "_history_batch"))
     batch = int(last) + 1 if last is not None else 0
-    write_batch(segment_history(t, p), table, batch)
+    history = segment_history(t, p)
+    write_batch(history, table, batch)
     write_marker(t.spark, os.path.join(out, "_history_batch"), str(batch))
-    return t.spark.read.parquet(table).filter(F.col(BATCH_COL) == F.lit(batch)).select(
+    return read_batches(t.spark, table, history.schema).filter(F.col(BATCH_COL) == F.lit(batch)).select(
         "seller_id", "site", "valid_from", "valid_to", "active_flag", "segment", "sub_segment", "volume_band", "snapshots"
     )
 

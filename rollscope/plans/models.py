@@ -12,9 +12,9 @@ from __future__ import annotations
 import warnings
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,19 +44,29 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _fitted(train: DataFrame, categorical: list[str], numeric: list[str], label: str, most_passes: int) -> PipelineModel:
-    """A logistic regression on one-hot and numeric columns; warns if ``most_passes`` end before it converges."""
-    # One indexer over all categorical columns counts their values in a single pass.
-    idx = StringIndexer(
-        inputCols=categorical, outputCols=[f"{c}_i" for c in categorical], handleInvalid="keep"
-    )
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical])
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in categorical] + numeric, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=most_passes, regParam=0.01)
-    model = Pipeline(stages=[idx, enc, vec, lr]).fit(train)
+def _scored(rows: DataFrame, categorical: list[str], numeric: list[str], most_passes: int) -> DataFrame:
+    """``rows`` with ``probability``, the chance of ``label`` = 1 by a logistic regression on those not ``held_out``.
+
+    Categorical columns are one-hot encoded; those with a single value say nothing and
+    are left out. Warns if ``most_passes`` end before the model converges. Without a row to
+    learn from, the probability is NULL.
+    """
+    train = rows.filter(~F.col("held_out"))
+    values = train.agg(*(F.count_distinct(c).alias(c) for c in categorical), F.count(F.lit(1)).alias("_rows")).first()
+    if not values["_rows"]:
+        return rows.withColumn("probability", F.lit(None).cast("double"))
+    told = [c for c in categorical if values[c] > 1]
+    stages = [SQLTransformer(statement="SELECT *, 0D AS _none FROM __THIS__")]  # a model needs a column, if only this
+    if told:
+        # One indexer over all categorical columns counts their values in a single pass.
+        stages.append(StringIndexer(inputCols=told, outputCols=[f"{c}_i" for c in told], handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in told], outputCols=[f"{c}_v" for c in told]))
+    stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in told] + numeric + ["_none"], outputCol="features"))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=most_passes, regParam=0.01))
+    model = Pipeline(stages=stages).fit(train)
     if model.stages[-1].summary.totalIterations >= most_passes:
-        warnings.warn(f"the {label} model had not converged after {most_passes} passes", stacklevel=2)
-    return model
+        warnings.warn(f"the model had not converged after {most_passes} passes", stacklevel=2)
+    return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
 
 
 def propensity_features(t: Tables, p: Params = DEFAULTS) -> DataFrame:
@@ -88,16 +98,14 @@ def conversion_propensity_model(t: Tables, p: Params = DEFAULTS, most_passes: in
     its accuracy is measured. Training makes up to ``most_passes`` over the chats.
     """
     feats = materialized(propensity_features(t, p).withColumn("held_out", holdout("contact_id")))
-    model = _fitted(feats.filter(~F.col("held_out")), ["site", "sub_segment", "hour", "weekday"], [], "label", most_passes)
-    scored = model.transform(feats)
-    return scored.select(
+    return _scored(feats, ["site", "sub_segment", "hour", "weekday"], [], most_passes).select(
         "contact_id",
         "site",
         "sub_segment",
         F.col("hour").cast("int").alias("hour"),
         F.col("weekday").cast("int").alias("weekday"),
         F.col("label").cast("boolean").alias("converted"),
-        vector_to_array("probability")[1].alias("probability"),
+        "probability",
         "held_out",
     )
 
@@ -135,8 +143,7 @@ def volume_drop_model(t: Tables, p: Params = DEFAULTS, most_passes: int = 50) ->
     below 90% of the base month. Trained on the sellers not ``held_out``, in up to ``most_passes``.
     """
     feats = materialized(volume_drop_features(t, p).withColumn("held_out", holdout("seller_id")))
-    model = _fitted(feats.filter(~F.col("held_out")), ["site", "sub_segment"], ["log_base", "log_prior"], "label", most_passes)
-    return model.transform(feats).select(
+    return _scored(feats, ["site", "sub_segment"], ["log_base", "log_prior"], most_passes).select(
         "seller_id",
         "site",
         "sub_segment",
@@ -144,7 +151,7 @@ def volume_drop_model(t: Tables, p: Params = DEFAULTS, most_passes: int = 50) ->
         "base_usd",
         "next_usd",
         F.col("label").cast("boolean").alias("fell"),
-        vector_to_array("probability")[1].alias("probability"),
+        "probability",
         "held_out",
     )
 

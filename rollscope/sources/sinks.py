@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_dataset(
@@ -87,8 +88,16 @@ def write_batch(
     )
 
 
-def read_keyed(spark: SparkSession, path: str, keys: list[str], *, keep: str = "last", order: list[str] | None = None) -> DataFrame:
-    """Current rows of a batch-partitioned keyed table: one row per key.
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of a batch-partitioned table with their batch; none if no batch with rows was written yet."""
+    whole = StructType([*schema, StructField(BATCH_COL, LongType())])
+    return spark.createDataFrame([], whole) if file_status(spark, path) is None else spark.read.schema(whole).parquet(path)
+
+
+def read_keyed(
+    spark: SparkSession, path: str, keys: list[str], schema: StructType, *, keep: str = "last", order: list[str] | None = None
+) -> DataFrame:
+    """Current rows of a batch-partitioned keyed table with the columns in ``schema``: one row per key.
 
     ``keep="last"`` takes a key's row from its latest batch (upsert);
     ``keep="first"`` from its earliest (insert if absent). ``order`` breaks ties
@@ -96,7 +105,7 @@ def read_keyed(spark: SparkSession, path: str, keys: list[str], *, keep: str = "
     """
     from pyspark.sql import functions as F
 
-    raw = spark.read.parquet(path)
+    raw = read_batches(spark, path, schema)
     rest = [c for c in raw.columns if c not in keys and c != BATCH_COL]
     lead = [BATCH_COL, *(order or [])]
     pick = F.max if keep == "last" else F.min
