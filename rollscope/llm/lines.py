@@ -39,7 +39,8 @@ def repeated_line_bitmaps(docs: DataFrame, least_chars: int = 10, slices: int =
     key = F.translate(F.btrim("line", F.lit(SPACES)), UPPER, LOWER)
     lines = saved(
         docs.where("doc_id is not null and text is not null")
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(text_lines()).alias("position", "line"))
+        .select("doc_id", "text", F.xxhash64("text").alias("text_hash"))  # before the lines part, or each would hash the text again
+        .select("doc_id", "text_hash", F.posexplode(text_lines()).alias("position", "line"))
         .withColumn("line", key).where(F.length("line") >= least_chars)
         .select("doc_id", "text_hash", "position", F.xxhash64("line").alias("hash"), F.hash("line").alias("check")),
         "line-hashes",
@@ -67,9 +68,9 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     empty. Columns of the input with the two new names are replaced.
     """
     zero = F.lit(0).cast("long")
-    words = F.transform(  # a dense array of words gives each line its bit without a search
-        F.sequence(F.lit(0), F.element_at("_dropped", -1)["word"]),
-        lambda w: F.coalesce(F.get(F.filter("_dropped", lambda d: d["word"] == w), F.lit(0))["bits"], zero),
+    # A dense array of words gives each line its bit without a search.
+    words = F.aggregate(
+        "_dropped", F.array().cast("array<bigint>"), lambda made, d: F.concat(made, F.array_repeat(zero, d["word"] - F.size(made)), F.array(d["bits"]))
     )
     stays = lambda bits: lambda line, i: F.getbit(F.coalesce(F.get(bits, F.floor(i / 64).cast("int")), zero), i % 64) == 0
     # transform() over the one array binds it, so that it is not built again for every line.
