@@ -171,7 +171,7 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
 
 
 def block_links(members: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join similar sets within small blocks of the two longest lists of each set.
+    """Links (a, b) that join similar sets within small blocks of each set's longest list.
 
     Sets of a block that a chain of links joins already are not compared.
     """
@@ -205,9 +205,8 @@ def block_links(members: DataFrame, bodies: DataFrame, percent: int) -> DataFram
         if links:
             yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in zip(*links)], ["a", "b"])
 
-    longest = F.slice(F.sort_array(F.collect_list(F.struct("count", "key")), asc=False), 1, 2)
-    homes = members.groupBy("id").agg(longest.alias("homes"), F.sum("count").alias("shared")).select("id", "shared", F.explode("homes").alias("home"))
-    placed = homes.select("id", "shared", "home.key", F.ceil(F.col("home.count") / BLOCK).alias("blocks"))
+    home = F.max(F.struct("count", "key")).alias("home")
+    placed = members.groupBy("id").agg(home, F.sum("count").alias("shared")).select("id", "shared", "home.key", F.ceil(F.col("home.count") / BLOCK).alias("blocks"))
     own = placed.select("id", "key", F.pmod(F.xxhash64("key", "id"), "blocks").alias("block"))
     # Every block also gets the members that have most in common with others: the text that a group was copied from is similar to most copies.
     central = placed.where("blocks > 1").groupBy("key", "blocks", F.pmod(F.xxhash64("id"), F.lit(CENTRAL)).alias("_salt")).agg(F.max_by("id", "shared").alias("id"))
@@ -233,7 +232,7 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def remaining_links(members: DataFrame, chains: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between similar sets of one list that no chain of links joins yet.
+    """Links (a, b) between chains that no set joins yet, though sets of both are similar; a chain has the ``id`` of its first set.
 
     Members of lists with the same largest chain are brought together; those outside that
     chain are compared with all of them, in blocks of both.
@@ -252,20 +251,20 @@ def remaining_links(members: DataFrame, chains: DataFrame, bodies: DataFrame, pe
     right = dealt.select("key", every("rows").alias("row"), own("columns").alias("column"), F.lit(False).alias("left"), "id", "chain")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("key", "row", "column", "left", "id", "chain")), batch.column("body")))
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("key", "row", "column", "left", "chain")), batch.column("body")))
         for _, group in groupby(rows, lambda row: row[:3]):
             sides: tuple[list, list] = ([], [])
-            for *_, is_left, own, chain, body in group:
-                sides[not is_left].append((own, chain, body.values.to_numpy()))
+            for *_, is_left, chain, body in group:
+                sides[not is_left].append((chain, body.values.to_numpy()))
             if all(sides):
-                (ids, chain, sets), (others, chains, theirs) = (zip(*side) for side in sides)
+                (chain, sets), (chains, theirs) = (zip(*side) for side in sides)
                 both, size = overlaps(sets, theirs), lambda side: np.array(list(map(len, side)))
                 linked = both * 100 >= (size(sets)[:, None] + size(theirs) - both) * percent
                 a, b = np.nonzero(linked & (np.array(chain, object)[:, None] != np.array(chains, object)))
-                yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i in a], pa.binary()), pa.array([others[i] for i in b], pa.binary())], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array([chain[i] for i in a], pa.binary()), pa.array([chains[i] for i in b], pa.binary())], ["a", "b"])
 
     tile = ["key", "row", "column"]
-    return left.unionByName(right).join(bodies, "id").repartition(*tile).sortWithinPartitions(*tile).select(*tile, "left", "id", "chain", "body").mapInArrow(compare, "a binary, b binary").distinct()
+    return left.unionByName(right).join(bodies, "id").repartition(*tile).sortWithinPartitions(*tile).select(*tile, "left", "chain", "body").mapInArrow(compare, "a binary, b binary").distinct()
 
 
 def similar_text_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -284,10 +283,11 @@ def similar_text_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     bodies = saved(rows.where("body is not null").select("id", "body").dropDuplicates(["id"]), "distinct-shingle-sets")
     prints = sets.select(F.col("id").alias("fingerprint"), "first")
     links = saved(block_links(members, bodies, percent), "shingle-links")
-    rest = saved(remaining_links(members, components(prints, links), bodies, percent), "shingle-links")
-    chains = components(prints, links.union(rest))
+    chains = components(prints, links)
+    joined_chains = components(prints, remaining_links(members, chains, bodies, percent)).select(F.col("fingerprint").alias("_chain"), F.col("component").alias("_whole"))
 
-    named = sets.join(chains.withColumnRenamed("fingerprint", "id"), "id", "left").select("id", "rows", F.coalesce("component", "first")["doc_id"].alias("component_id"))
+    own = sets.join(chains.withColumnRenamed("fingerprint", "id"), "id", "left").select("id", "rows", F.coalesce("component", "first").alias("chain"))
+    named = own.join(joined_chains, F.col("chain.id") == F.col("_chain"), "left").select("id", "rows", F.coalesce("_whole", "chain")["doc_id"].alias("component_id"))
     # Rows of one set may be many. Sets with a thousandth of all rows, at most a thousand, are broadcast.
     many = F.col("rows") > rows.count() / 1000
     hot = named.where(many).select("id", F.col("component_id").alias("_hot"), F.lit(True).alias("_is_hot"))
