@@ -280,7 +280,7 @@ def similar_text_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     sets = saved(heads.where("n > 0").groupBy("id").agg(label.alias("first"), F.count("*").alias("rows"), F.first("n").alias("n"), F.first("head").alias("head")), "distinct-shingle-sets")
     members = listed(sets, percent)
     rows = shingle_sets(docs, members.select("id").distinct(), size)
-    bodies = saved(rows.where("body is not null").select("id", "body").dropDuplicates(["id"]), "distinct-shingle-sets")
+    bodies = rows.where("body is not null").select("id", "body").dropDuplicates(["id"])  # not written: joins on id reuse its shuffle
     prints = sets.select(F.col("id").alias("fingerprint"), "first")
     links = saved(block_links(members, bodies, percent), "shingle-links")
     chains = components(prints, links)
