@@ -189,3 +189,4 @@ one_to_one_attribution = _writing(attribution.one_to_one_attribution)
 time_to_order_curve = _on_tables(attribution.time_to_order_curve)
 distinct_cube = _on_tables(distinct.distinct_cube)
 seller_sketch_table = _writing(distinct.seller_sketch_table)
+cohort_change_interval = _on_tables(volume.cohort_change_interval)

@@ -8,6 +8,7 @@ small per-seller totals take part in joins.
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -109,6 +110,35 @@ def cohort_impact_table(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     )
 
 
+# Chances that a seller is drawn at most 0, 1, 2, ... times when as many are drawn as there are: the Poisson distribution with mean 1.
+DRAWN_AT_MOST = [sum(math.exp(-1) / math.factorial(k) for k in range(n + 1)) for n in range(10)]
+
+
+def cohort_change_interval(t: Tables, p: Params = DEFAULTS, draws: int = 1000) -> DataFrame:
+    """The cohort's volume change per merged tier with bounds that hold 95% of the changes found when its sellers are drawn anew.
+
+    Each seller gets a number of copies in each of the draws from a hash of its id, so one
+    pass over the cohort computes all draws, and a rerun gives the same bounds. Sums are exact decimals, whatever
+    the order of rows.
+    """
+    seller = (
+        no_order_cohort(t, p, regroup=True).join(two_month_volume(t, p), "seller_id", "left").groupBy("sub_segment", "seller_id")
+        .agg(F.sum("base_usd").alias("base"), F.count("base_usd").alias("base_n"), F.sum("next_usd").alias("next"), F.count("next_usd").alias("next_n"))
+    )
+    mean = lambda total, n: F.try_divide(F.sum(total).cast("double"), F.sum(n))
+    change = percent(mean("next", "next_n") - mean("base", "base_n"), mean("base", "base_n")).alias("change_pct")
+    point = seller.groupBy("sub_segment").agg(F.count(F.lit(1)).alias("sellers"), change)
+
+    chance = F.pmod(F.xxhash64("seller_id", "draw"), F.lit(1 << 53)) / float(1 << 53)
+    copies = sum(((chance >= at_most).cast("int") for at_most in DRAWN_AT_MOST), F.lit(0))
+    drawn = seller.select("*", F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw")).withColumn("copies", copies).filter("copies > 0")
+    weighted = drawn.select("sub_segment", "draw", *((F.col(c) * F.col("copies")).alias(c) for c in ("base", "base_n", "next", "next_n")))
+    bound = lambda share: F.percentile("change_pct", F.lit(share))
+    bounds = weighted.groupBy("sub_segment", "draw").agg(change).groupBy("sub_segment").agg(bound(0.025).alias("low_pct"), bound(0.975).alias("high_pct"))
+    known = lambda c: F.when(F.col("change_pct").isNotNull(), F.col(c)).alias(c)
+    return point.join(bounds, "sub_segment", "left").select("sub_segment", "sellers", "change_pct", known("low_pct"), known("high_pct"))
+
+
 def cohort_change_badges(t: Tables, p: Params = DEFAULTS) -> DataFrame:
     """Red when the cohort's mean volume fell, green when it held or rose."""
     return cohort_impact_table(t, p).select("sub_segment", "change_pct", change_badge("change_pct").alias("badge"))
