@@ -81,7 +81,7 @@ def head_size(n: int, percent: int, common: int = 1) -> int:
 
 def sure_to_share(n: int) -> int:
     """How many shared shingles are looked for in a set's head: more tell similar sets from those with a passage in common."""
-    return 2 + n // 10
+    return 2 + n // 5
 
 
 def shingle_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
