@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rollscope.config import DEFAULTS, Params
-from rollscope.plans import attribution, buffers, distinct, funnels, history, ingest, models, quality, report, sellers, supply, volume
+from rollscope.plans import attribution, buffers, distinct, funnels, history, ingest, models, quality, report, sellers, signals, supply, trends, volume
 from rollscope.session import job_folder
 from rollscope.sources.tables import Tables
 from rollscope.streaming import jobs as streams
@@ -190,3 +190,9 @@ time_to_order_curve = _on_tables(attribution.time_to_order_curve)
 distinct_cube = _on_tables(distinct.distinct_cube)
 seller_sketch_table = _writing(distinct.seller_sketch_table)
 cohort_change_interval = _on_tables(volume.cohort_change_interval)
+
+# Shifts and forecasts of payment volume, and signs of failing chats.
+volume_change_points = _on_tables(trends.volume_change_points)
+seller_volume_forecast = _on_tables(trends.seller_volume_forecast)
+unusual_days = _on_tables(signals.unusual_days)
+subject_terms_by_outcome = _on_tables(signals.subject_terms_by_outcome)
