@@ -60,7 +60,7 @@ def runs_of_texts(texts: Sequence[str], most_chars: int = 1 << 20) -> Iterator[t
     """Ranges of consecutive texts holding up to ``most_chars`` characters (or one longer text)."""
     start = held = 0
     for i, text in enumerate(texts):
-        if held and held + len(text) > most_chars:
+        if i > start and held + len(text) > most_chars:
             yield start, i
             start, held = i, 0
         held += len(text)

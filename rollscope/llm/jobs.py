@@ -81,9 +81,9 @@ def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Mix all documents by source; return the words taken of each."""
+    """Mix all documents by source; return the words taken of each, and the output shards that get it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", F.col("takes.shard").alias("shards"))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,23 @@ def train_language_model(labelled: DataFrame, size: int = 3, bits: int = 15, smo
     return LanguageModel(languages, np.log(texts / max(texts.sum(), 1)), np.log(grams / grams.sum(axis=0)), size, bits)
 
 
+def log_scores(texts: list[str], model: LanguageModel, most_cells: int = 1 << 23) -> np.ndarray:
+    """The log probability of each text together with each language, a row for each text.
+
+    At most about ``most_cells`` weights are held at once: short texts are scored in runs that
+    fit, and of a longer text each n-gram is counted first.
+    """
+    most_chars = most_cells // len(model.languages)
+    logs = np.empty((len(texts), len(model.languages)))
+    for a, b in runs_of_texts(texts, most_chars):
+        grams, starts = hashed_ngrams(texts[a:b], model.size, model.bits)
+        if len(texts[a]) > most_chars:
+            logs[a] = np.bincount(grams, minlength=len(model.weights)) @ model.weights
+        else:
+            logs[a:b] = np.add.reduceat(model.weights[grams], starts[:-1], axis=0)
+    return logs + model.priors
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the posterior probability of that language.
 
@@ -79,13 +96,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str] | N
     def predict(column: pa.Array) -> list[pa.Array]:
         m = shared.value
         texts = [t or "" for t in column.to_pylist()]
-        best, score = np.full(len(texts), -1), np.zeros(len(texts))
-        for a, b in runs_of_texts(texts) if m.languages else ():
-            grams, starts = hashed_ngrams(texts[a:b], m.size, m.bits)
-            logs = np.add.reduceat(m.weights[grams], starts[:-1], axis=0) + m.priors
-            best[a:b] = logs.argmax(axis=1)
-            score[a:b] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-        known = [k >= 0 and any(map(str.isalpha, t)) for k, t in zip(best, texts)]
+        best, score = np.zeros(len(texts), int), np.zeros(len(texts))
+        if m.languages:
+            logs = log_scores(texts, m)
+            best = logs.argmax(axis=1)
+            score = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+        known = [bool(m.languages) and any(map(str.isalpha, t)) for t in texts]
         names = [m.languages[k] if ok else UNDETERMINED for k, ok in zip(best, known)]
         return [pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0))]
 
