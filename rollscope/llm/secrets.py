@@ -4,12 +4,15 @@ Near words such as "password" or "token", a real secret is a string that
 neither the code around it nor common identifiers explain. The scan measures
 how many bytes a candidate adds to the compressed size of its surroundings,
 with zstandard primed by the corpus's own identifiers, and reports candidates
-that hardly compress.
+that hardly compress. What was reported counts as sensitive context for what
+follows, so that a key of many lines is found to its end.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,12 +30,15 @@ ASSIGNED = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE = re.compile(
-    r"passw|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|authorization", re.IGNORECASE | re.ASCII
+    r"passw|passwd|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|bearer|authorization", re.IGNORECASE | re.ASCII
 )
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+LONG = re.compile(r"[A-Za-z0-9+/=]{30,}")
+CANDIDATE_CHARACTER = re.compile(r"[A-Za-z0-9+/_=-]")
 IDENTIFIER = re.compile(r"[A-Za-z_]{4,32}")
 KINDS = ("assign", "access", "hex", "novel")
-REACH = 80  # characters after a sensitive word in which candidates are sought
+REACH = 80  # characters before and after a sensitive word in which candidates are sought, across lines
+AROUND = 200  # characters on each side of a candidate that may explain it
 SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("value", StringType())]))
 
 
@@ -44,25 +50,23 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def sensitive_windows(text: str) -> Iterator[tuple[int, int]]:
-    """Disjoint ranges that follow sensitive words, each up to its line's end or ``REACH`` characters past the last word."""
+    """Disjoint ranges around sensitive words, from ``REACH`` characters before the first to ``REACH`` past the last."""
     start = end = -1
     for m in SENSITIVE.finditer(text):
-        stop = text.find("\n", m.end(), m.end() + REACH)
-        stop = stop if stop >= 0 else min(len(text), m.end() + REACH)
-        if m.start() > end:
-            if end > start:
+        if m.start() - REACH > end:
+            if end >= 0:
                 yield start, end
-            start = m.start()
-        end = stop
-    if end > start:
+            start = max(0, m.start() - REACH)
+        end = min(len(text), m.end() + REACH)
+    if end >= 0:
         yield start, end
 
 
 def identifier_dictionary(docs: DataFrame, most: int = 4000) -> bytes:
     """The ``most`` most frequent identifiers near sensitive words in the whole corpus, commonest last.
 
-    Identifiers have letters and underscores only, so a secret that many
-    documents repeat does not explain itself.
+    Identifiers have letters and underscores only and occur more than once, so a
+    secret does not explain itself unless it is repeated and has no digit.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +79,7 @@ def identifier_dictionary(docs: DataFrame, most: int = 4000) -> bytes:
 
     top = (
         docs.select("text").where("text is not null").mapInArrow(count, "word string, n long")
-        .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()
+        .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(most).collect()
     )
     return "\n".join(r["word"] for r in reversed(top)).encode()
 
@@ -86,20 +90,37 @@ class Novelty:
     def __init__(self, identifiers: bytes) -> None:
         primer = zstandard.ZstdCompressionDict(identifiers.ljust(8, b"\n"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         primer.precompute_compress(level=3)
+        # Characters drawn from common identifiers show the compressor how often each occurs, however short the text.
+        self.usual = "".join(random.Random(1).choices(identifiers.decode() or string.ascii_lowercase, k=2 * AROUND))
         self.compressor = zstandard.ZstdCompressor(dict_data=primer, write_content_size=False)
 
     def share(self, before: str, candidate: str, after: str) -> float:
-        """Bytes that ``candidate`` adds, per byte of its own."""
-        around, own = f"{before}{after}\n{before}".encode(), candidate.encode()
+        """Bytes that ``candidate`` adds, per byte of its own. Long strings around it, such as lines of a key, don't explain it."""
+        before, after = LONG.sub("", before), LONG.sub("", after)
+        around, own = f"{self.usual}\n{before}{after}\n{before}".encode(), candidate.encode()
         return (len(self.compressor.compress(around + own)) - len(self.compressor.compress(around))) / len(own)
 
 
-def looks_random(candidate: str) -> bool:
-    """Whether a string mixes digits with letters, as generated secrets do and words don't."""
-    return any(c.isdigit() for c in candidate) and any(c.isalpha() for c in candidate)
-
-
-def find_secrets(docs: DataFrame, identifiers: bytes, least_novelty: float = 0.8, keep: list[str] | None = None) -> DataFrame:
+def novel_spans(text: str, known: list[tuple[int, int]], novelty: Novelty, least: float) -> Iterator[tuple[int, int]]:
+    """Strings near sensitive words that stay large when compressed and don't overlap ``known`` spans."""
+    known, at, done = sorted(known), 0, 0
+    for a, b in sensitive_windows(text):
+        a = max(a, done)
+        while a > done and CANDIDATE_CHARACTER.match(text, a - 1):  # the window may start inside a string
+            a -= 1
+        while (m := CANDIDATE.search(text, a)) and m.start() < b:
+            start, a = m.span()
+            while at < len(known) and known[at][1] <= start:
+                at += 1
+            if at < len(known) and known[at][0] < a:
+                b = max(b, a + REACH)
+            elif novelty.share(text[max(0, start - AROUND) : start], text[start:a], text[a : a + AROUND]) >= least:
+                yield start, a
+                b = max(b, a + REACH)
+        done = max(a, b)
+
+
+def find_secrets(docs: DataFrame, identifiers: bytes, least_novelty: float = 0.85, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``secrets``: array of (kind, start, end, value), in order of start, then kind.
 
     Positions are code points of the whole text, the end exclusive. Kinds
@@ -114,15 +135,8 @@ def find_secrets(docs: DataFrame, identifiers: bytes, least_novelty: float = 0.8
         for text in column.to_pylist():
             text = text or ""
             spans = known_spans(text)
-            for a, b in sensitive_windows(text):
-                for m in CANDIDATE.finditer(text, a, b):
-                    start, end = m.span()
-                    if end == b:  # the window may cut a string
-                        end = CANDIDATE.match(text, start).end()
-                    if any(s < end and start < e for s, _, e in spans) or not looks_random(text[start:end]):
-                        continue
-                    if novelty.share(text[max(0, start - 200) : start], text[start:end], text[end : end + 200]) >= least_novelty:
-                        spans.append((start, 3, end))
+            novel = novel_spans(text, [(s, e) for s, _, e in spans], novelty, least_novelty)
+            spans += [(start, 3, end) for start, end in novel]
             rows.append([{"kind": KINDS[k], "start": s, "end": e, "value": text[s:e]} for s, k, e in sorted(spans)])
         kind = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value": pa.string()})
         return [pa.array(rows, pa.list_(kind))]
