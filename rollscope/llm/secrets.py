@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import random
 import re
-import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,6 +32,7 @@ SENSITIVE = re.compile(
     r"passw|passwd|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|bearer|authorization", re.IGNORECASE | re.ASCII
 )
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+LETTERS = "eeeeeeeeeeeetttttttttaaaaaaaaoooooooiiiiiiinnnnnnnsssssshhhhhhrrrrrrddddllllcccuuummmwwffggyyppbbvk"  # about as often as in English
 LONG = re.compile(r"[A-Za-z0-9+/=]{30,}")
 CANDIDATE_CHARACTER = re.compile(r"[A-Za-z0-9+/_=-]")
 IDENTIFIER = re.compile(r"[A-Za-z_]{4,32}")
@@ -91,7 +91,7 @@ class Novelty:
         primer = zstandard.ZstdCompressionDict(identifiers.ljust(8, b"\n"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         primer.precompute_compress(level=3)
         # Characters drawn from common identifiers show the compressor how often each occurs, however short the text.
-        self.usual = "".join(random.Random(1).choices(identifiers.decode() or string.ascii_lowercase, k=2 * AROUND))
+        self.usual = "".join(random.Random(1).choices(identifiers.decode() + LETTERS, k=2 * AROUND))
         self.compressor = zstandard.ZstdCompressor(dict_data=primer, write_content_size=False)
 
     def share(self, before: str, candidate: str, after: str) -> float:
