@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import chain, groupby, islice
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +41,6 @@ BLOCKS = frozenset(
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 # Inside an article one such word in a class or role is enough: "user-comments" and "newsletter-signup" are no part of it.
 TELLING = frozenset("ad ads advert adverts advertisement comments cookie cookies disqus newsletter promo share sharing signup sponsored subscribe".split())
-DEEPEST = 150  # elements nested deeper are not aligned one by one
-WIDEST = 1_000_000  # pairs of children of two elements that are weighed against each other; wider ones are paired in order
 
 
 @lru_cache(4096)
@@ -59,24 +59,18 @@ def telling_words(names: str) -> frozenset[str]:
 class Node:
     """An element: its tag, the words that mark it as no article text, and its parts in order (texts and elements)."""
 
-    __slots__ = ("tag", "marks", "parts", "slot", "shape", "size")
+    __slots__ = ("tag", "marks", "parts", "slot", "shape", "size", "page", "start", "end")
 
-    def __init__(self, tag: str, marks: frozenset[str] = frozenset()) -> None:
+    def __init__(self, tag: str, marks: frozenset[str] = frozenset(), page: list[str] | None = None, start: int = 0) -> None:
         self.tag, self.marks, self.parts, self.slot = tag, marks, [], False
         self.shape, self.size = hash(tag), 1  # of the whole subtree; see measure()
+        self.page, self.start, self.end = page or [""], start, start  # where its text lies in that of the page
 
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
     def text(self) -> str:
-        found, todo = [], [self]
-        while todo:
-            part = todo.pop()
-            if isinstance(part, str):
-                found.append(part)
-            else:
-                todo += reversed(part.parts)
-        return "".join(found)
+        return self.page[0][self.start : self.end]
 
 
 class TreeBuilder(HTMLParser):
@@ -84,13 +78,25 @@ class TreeBuilder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("")
+        self.texts, self.length, self.page = [], 0, [""]
+        self.root = Node("", page=self.page)
         self.open = [self.root]
 
+    def close_from(self, i: int) -> None:
+        for node in self.open[i:]:
+            node.end = self.length
+        del self.open[i:]
+
+    def finish(self) -> Node:
+        self.close()
+        self.close_from(0)
+        self.page[0] = "".join(self.texts)
+        return self.root
+
     def end(self, tags: set[str], fences: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
-                del self.open[i:]
+                self.close_from(i)
                 return
             if self.open[i].tag in fences:
                 return
@@ -109,7 +115,7 @@ class TreeBuilder(HTMLParser):
             telling = frozenset().union(*(telling_words(v) for k, v in attrs if v and k in ("class", "role")))
             if telling and tag not in HEADINGS and any(n.tag in ("article", "main") for n in self.open):
                 marks |= telling
-        node = Node(tag, marks)
+        node = Node(tag, marks, self.page, self.length)
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -122,6 +128,8 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         self.open[-1].parts.append(data)
+        self.texts.append(data)
+        self.length += len(data)
 
 
 def measure(root: Node) -> Node:
@@ -139,18 +147,32 @@ def parse(html: str) -> Node:
     """The tree of a page."""
     builder = TreeBuilder()
     builder.feed(html)
-    builder.close()
-    return measure(builder.root)
+    return measure(builder.finish())
 
 
-def match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None, scores: dict[tuple[int, int], int] | None = None, depth: int = 0) -> int:
+def match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> int:
     """Simple tree matching: the size of the largest order-preserving match of two trees with equal roots.
 
     With ``pairs``, the matched nodes are added to it. Subtrees of equal shape match in
     full, and so do equal children at both ends of two elements, whatever lies between: only
-    the rest is weighed, and no two shapes twice.
+    the rest is weighed, and no two shapes twice. Trees may be of any depth and width.
     """
-    scores = {} if scores is None else scores
+    scores: dict[tuple[int, int], int] = {}
+    if (known := plain_match(a, b, pairs, scores)) is not None:
+        return known
+    steps, total = [align(a, b, pairs, scores)], None
+    while steps:  # instead of recursion, which has a limit
+        try:
+            steps.append(align(*steps[-1].send(total), scores))
+            total = None
+        except StopIteration as end:
+            steps.pop()
+            total = end.value
+    return total
+
+
+def plain_match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None, scores: dict[tuple[int, int], int]) -> int | None:
+    """The match of two trees if no children have to be weighed for it, else None."""
     if a.tag != b.tag:
         return 0
     if a.shape == b.shape:
@@ -160,42 +182,67 @@ def match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None, scores
                 same += zip(x.children(), y.children())
             pairs += same
         return a.size
-    if pairs is None and (known := scores.get((a.shape, b.shape))):
-        return known
+    if a.size == 1 or b.size == 1:
+        if pairs is not None:
+            pairs.append((a, b))
+        return 1
+    return scores.get((a.shape, b.shape)) if pairs is None else None
+
+
+def align(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None, scores: dict[tuple[int, int], int]) -> Generator[tuple, int, int]:
+    """The match of two elements with children; yields the children (with ``pairs`` or None) whose match it needs first."""
     if pairs is not None:
         pairs.append((a, b))
     left, right, total = a.children(), b.children(), 1
-    if depth >= DEEPEST:
-        return total
-    inside = lambda x, y, found=pairs: match(x, y, found, scores, depth + 1)
     first, last = 0, 0
     while first < min(len(left), len(right)) and left[first].shape == right[first].shape:
-        total += inside(left[first], right[first])
+        total += plain_match(left[first], right[first], pairs, scores)
         first += 1
     while last < min(len(left), len(right)) - first and left[-1 - last].shape == right[-1 - last].shape:
-        total += inside(left[-1 - last], right[-1 - last])
+        total += plain_match(left[-1 - last], right[-1 - last], pairs, scores)
         last += 1
     left, right = left[first : len(left) - last], right[first : len(right) - last]
-    if len(left) * len(right) > WIDEST:
-        total += sum(inside(x, y) for x, y in zip(left, right))
-    elif left and right:
-        single = [[inside(x, y, None) for y in right] for x in left]
-        best = [[0] * (len(right) + 1)]
-        for row in single:
-            above, line = best[-1], [0]
-            for j, w in enumerate(row):
-                line.append(max(line[j], above[j + 1], above[j] + w))
-            best.append(line)
-        total += best[-1][-1]
+    if left and right:
+        rows, columns = ({n.shape: n for n in side} for side in (left, right))
+        weights = np.zeros((len(rows), len(columns)), np.int32)
+        for i, x in enumerate(rows.values()):
+            for j, y in enumerate(columns.values()):
+                known = plain_match(x, y, None, scores)
+                weights[i, j] = (yield x, y, None) if known is None else known
+        places = [{shape: i for i, shape in enumerate(kinds)} for kinds in (rows, columns)]
+        row, column = (np.array([place[n.shape] for n in side]) for place, side in zip(places, (left, right)))
+
+        def below(above: np.ndarray, i: int) -> np.ndarray:
+            """The best totals with child ``i`` on the left too, for each number of children on the right."""
+            best = above.copy()
+            np.maximum(best[1:], above[:-1] + weights[row[i]][column], out=best[1:])
+            return np.maximum.accumulate(best)
+
+        # Only some lines of the table are kept; those between are made again on the way back.
+        step = isqrt(len(left)) + 1
+        line = np.zeros(len(right) + 1, np.int32)
+        kept = []
+        for i in range(len(left)):
+            if i % step == 0:
+                kept.append(line)
+            line = below(line, i)
+        total += int(line[-1])
         i, j = (len(left), len(right)) if pairs is not None else (0, 0)
         while i and j:
-            if single[i - 1][j - 1] and best[i][j] == best[i - 1][j - 1] + single[i - 1][j - 1]:
-                i, j = i - 1, j - 1
-                inside(left[i], right[j])
-            elif best[i][j] == best[i - 1][j]:
-                i -= 1
-            else:
-                j -= 1
+            start = (i - 1) // step * step
+            best = [kept[start // step]]
+            for k in range(start, i):
+                best.append(below(best[-1], k))
+            while i > start and j:
+                weight, here, above = weights[row[i - 1], column[j - 1]], best[i - start], best[i - start - 1]
+                if weight and here[j] == above[j - 1] + weight:
+                    i, j = i - 1, j - 1
+                    if plain_match(left[i], right[j], pairs, scores) is None:
+                        yield left[i], right[j], pairs
+                elif here[j] == above[j]:
+                    i -= 1
+                else:
+                    j -= 1
     scores[a.shape, b.shape] = total
     return total
 

@@ -88,6 +88,20 @@ def test_short_cuts_find_the_largest_match():
         assert match(a, b, pairs) == match(a, b) == best_match(a, b) == len(pairs)
 
 
+def test_size_does_not_change_how_pages_align():
+    rng = random.Random(7)
+    for many in (30, 1_200):
+        items = "".join(rng.choice(("<i>{0}</i>", "<i><b>{0}</b></i>", "<u>{0}</u>")).format(k) for k in range(many))
+        a, b = parse(f"<div>{items}<q>last</q></div>"), parse(f"<div><s>first</s>{items}</div>")
+        pairs = []
+        assert match(a, b, pairs) == len(pairs) == a.size - 1
+        assert all(x.text() == y.text() for x, y in pairs if x.tag in ("i", "b", "u"))
+    for deep in (20, 3_000):
+        a, b = (parse("<div>" * deep + end) for end in ("<i>one</i><b>two</b>", "<b>two</b>"))
+        pairs = []
+        assert match(a, b, pairs) == len(pairs) == deep + 2
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
