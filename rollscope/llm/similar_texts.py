@@ -36,7 +36,9 @@ WORDS = bytes(0x20 if b in b"\t\n\x0b\x0c\r" else b for b in range(256)).lower()
 MOST_COMMON = 1 << 17  # shingles whose frequency decides their place in the order
 MOST_ENUMERATED = 64  # the boundary between small and large sets is at most this size
 BLOCK = 32  # members of a list that are compared pair by pair at first
-TILE = 128  # members of a list that are compared with as many others at once
+TILE = 512  # members of a list that are compared with as many others at once
+TILE_SHINGLES = 1 << 19  # shingles that these members have at most, on average
+SLICE = 1 << 21  # a task counts the shingles of sets with about this many in all at once
 CENTRAL = 4  # members of a long list that are compared with all others in it
 
 
@@ -108,30 +110,57 @@ def shingle_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return add_columns(docs.select("doc_id", "text"), "text", fields, make, keep=["doc_id"])
 
 
+def repeated_shingles(sets: DataFrame) -> DataFrame:
+    """(row, key) for each shingle in a set's head that other heads have too; keys of rarer shingles are smaller.
+
+    Shingles are dealt out in slices by hash, each small enough for a task's memory however many there are in all.
+    """
+    slices = 1 + (sets.agg(F.sum("n")).first()[0] or 0) // SLICE
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            rows = batch.column("row").to_numpy()
+            # Within a run of consecutive rows, a shingle's row is kept as a short distance from the first.
+            starts = np.union1d(np.flatnonzero(np.diff(rows) != 1) + 1, np.arange(0, len(rows), 1 << 16))
+            for start, end in zip(starts, [*starts[1:], len(rows)]):
+                heads = batch.column("head").slice(start, end - start)
+                keys = heads.flatten().to_numpy()
+                owners = np.repeat(np.arange(end - start, dtype=np.uint16), heads.value_lengths().to_numpy())
+                place = (keys.view(np.uint64) % np.uint64(slices)).astype(np.int64)
+                order = np.argsort(place, kind="stable")
+                found, cuts = np.unique(place[order], return_index=True)
+                split = lambda values: pa.array([part.tobytes() for part in np.split(values[order], cuts[1:])][: len(found)], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), rows[start])), split(owners), split(keys)], ["slice", "first", "owners", "keys"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, group in groupby(parts, lambda part: part[0]):
+            _, firsts, owners, keys = zip(*group)
+            rows = np.concatenate([first + np.frombuffer(own, np.uint16).astype(np.int64) for first, own in zip(firsts, owners)])
+            keys = np.frombuffer(b"".join(keys), np.int64)
+            _, places, counts = np.unique(keys, return_inverse=True, return_counts=True)
+            counts = counts[places]
+            many = counts > 1
+            keys = np.minimum(counts, (1 << 15) - 1) << 48 | keys & ((1 << 48) - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[many]), pa.array(keys[many])], ["row", "key"])
+
+    dealt = sets.select("row", "head").mapInArrow(deal, "slice long, first long, owners binary, keys binary")
+    return dealt.repartition("slice").sortWithinPartitions("slice").mapInArrow(count, "row long, key long")
+
+
 def listed(sets: DataFrame, percent: int) -> DataFrame:
     """(key, id, n, count): the sets that share a key with another, where all similar sets do, and how many have it.
 
-    ``sets`` has one row per distinct set.
+    ``sets`` has one row per distinct set, numbered by ``row``.
     """
     repeated = lambda keys: keys.join(keys.groupBy("key").count().where("count > 1"), "key")
-    shared = sets.select(F.explode("head").alias("key")).groupBy("key").count().where("count > 1")
-    marks = sets.sparkSession.sparkContext.broadcast(hash_filter(shared, "key"))
-
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for own, n, head in zip(batch.column("id").to_pylist(), batch.column("n").to_pylist(), batch.column("head")):
-                head = head.values.to_numpy()
-                marked = head[is_marked(marks.value, head.view(np.uint64))]
-                # A similar set may be smaller, and then shows fewer of its shingles. All but the last of these can be left out.
-                least = sure_to_share(-(-n * percent // 100))
-                if n > 1 and len(marked) >= least:
-                    found.append((own, n, marked[: len(marked) - least + 1], head[: head_size(n, percent, 2)] if n <= MOST_ENUMERATED else None))
-            ids, sizes, keys, heads = zip(*found) if found else ((), (), (), ())
-            arrays = [pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(heads, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "n", "keys", "head"])
-
-    few = saved(sets.select("id", "n", "head").mapInArrow(likely, "id binary, n long, keys array<long>, head array<long>"), "likely-sets")
+    shared = repeated_shingles(sets).groupBy("row").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    # A similar set may be smaller, and then shows fewer of its shingles. All but the last of these can be left out.
+    smaller = F.ceil(F.col("n") * percent / 100)
+    least = F.floor(smaller / 5) + sure_to_share(0)
+    head = F.when(F.col("n") <= MOST_ENUMERATED, F.slice("head", F.lit(1), (F.col("n") - smaller + 2).cast("int")))
+    likely = sets.where("n > 1").select("row", "id", "n", head.alias("head")).join(shared, "row").where(F.size("keys") >= least)
+    few = saved(likely.select("id", "n", F.slice("keys", F.lit(1), (F.size("keys") - least + 1).cast("int")).alias("keys"), "head"), "likely-sets")
     lists = saved(repeated(few.select(F.explode("keys").alias("key"), "id", "n")), "shingle-lists")
 
     small = F.col("n") <= MOST_ENUMERATED * 2
@@ -237,13 +266,13 @@ def remaining_links(members: DataFrame, chains: DataFrame, bodies: DataFrame, pe
     Members of lists with the same largest chain are brought together; those outside that
     chain are compared with all of them, in blocks of both.
     """
-    placed = saved(members.join(chains.select(F.col("fingerprint").alias("id"), F.col("component.id").alias("chain")), "id", "left").select("key", "id", F.coalesce("chain", "id").alias("chain")), "chained-lists")
+    placed = saved(members.join(chains.select(F.col("fingerprint").alias("id"), F.col("component.id").alias("chain")), "id", "left").select("key", "id", "n", F.coalesce("chain", "id").alias("chain")), "chained-lists")
     largest = placed.groupBy("key", "chain").count().groupBy("key").agg(F.max_by("chain", F.struct("count", "chain")).alias("near"), F.count("*").alias("chains")).where("chains > 1")
     # Similar sets share many lists. Those with the same largest chain are merged, so that their members meet once.
-    around = saved(placed.join(largest, "key").select("near", "id", "chain").distinct(), "lists-by-chain")
+    around = saved(placed.join(largest, "key").select("near", "id", "n", "chain").distinct(), "lists-by-chain")
     apart = F.col("chain") != F.col("near")
-    blocks = lambda many: F.ceil(many / TILE)
-    counts = around.groupBy("near").agg(blocks(F.count_if(apart)).alias("rows"), blocks(F.count("*")).alias("columns"))
+    blocks = lambda some: F.ceil(F.greatest(F.count_if(some) / TILE, F.sum(F.when(some, F.col("n"))) / TILE_SHINGLES))
+    counts = around.groupBy("near").agg(blocks(apart).alias("rows"), blocks(F.lit(True)).alias("columns"))
     dealt = around.join(counts, "near").select(F.col("near").alias("key"), "id", "chain", apart.alias("apart"), "rows", "columns", F.xxhash64("id", "near").alias("draw"))
     own = lambda name: F.pmod("draw", name)
     every = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
@@ -277,7 +306,7 @@ def similar_text_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     """
     heads = shingle_heads(docs, size, percent)
     label = F.struct(F.min("doc_id").isNull().alias("unnamed"), F.min("doc_id").alias("doc_id"), "id")
-    sets = saved(heads.where("n > 0").groupBy("id").agg(label.alias("first"), F.count("*").alias("rows"), F.first("n").alias("n"), F.first("head").alias("head")), "distinct-shingle-sets")
+    sets = saved(heads.where("n > 0").groupBy("id").agg(label.alias("first"), F.count("*").alias("rows"), F.first("n").alias("n"), F.first("head").alias("head")).withColumn("row", F.monotonically_increasing_id()), "distinct-shingle-sets")
     members = listed(sets, percent)
     rows = shingle_sets(docs, members.select("id").distinct(), size)
     bodies = saved(rows.where("body is not null").select("id", "body").dropDuplicates(["id"]), "distinct-shingle-sets")

@@ -3,10 +3,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
 from rollscope.llm import divergence, phrases, similar_texts
+from rollscope.llm.grams import hash_filter
 
 COMMON = "the of and river stone window garden paper".split()
 ODD = [None, "", " \n\t", "x", "...", "The of. The of", "É ñ ß 漢字\x1c  😀 the\tof", "the river stone " * 3_000, "the river, " * 400]
@@ -128,6 +130,16 @@ def test_similar_texts(spark, docs, monkeypatch):
     assert Counter(map(tuple, similar_texts.similar_text_groups(both).collect())) == want
 
 
+def test_many_repeated_shingles_bring_no_other_sets_together(spark, monkeypatch):
+    # Filters this full mark every shingle, as larger ones do for very large tables.
+    monkeypatch.setattr(similar_texts, "hash_filter", partial(hash_filter, bits=64))
+    monkeypatch.setattr(similar_texts, "SLICE", 100, raising=False)
+    heads = [[7, *range(1000 * i, 1000 * i + 41)] for i in range(1, 31)] + [[*range(30), 900 + i] for i in range(2)]
+    rows = [(i + (i > 9) * (1 << 33), bytes([i]), 100, head) for i, head in enumerate(heads)]
+    sets = spark.createDataFrame(rows, "row long, id binary, n long, head array<long>")
+    assert {r["id"][0] for r in similar_texts.listed(sets, 80).collect()} == {30, 31}
+
+
 def test_boundary_follows_the_cost():
     assert similar_texts.boundary({10: 100}, {10: 10}, 80) < 10  # short lists are cheaper to scan
     assert similar_texts.boundary({10: 100}, {10: 10_000}, 80) == 12  # long ones are not; the next larger size, 13, is similar to none of 10
