volume_change_points: find shifts with windows over the days with payments

Symptom: The search for each seller's shift took most of the query's CPU time, 645 CPU seconds per GB of input in all.
Evidence: One stage used 51 of about 62 s of CPU. It filled every seller's 122 days into an array of decimals, built that array again for a filter, and walked it with array functions that Spark interprets for each element.
Fix: Running sums come from a window over the days that have payments. Only splits at the ends of a time without payments are compared, since none between them is better; rounded gains sort out most splits, and exact ones decide among the rest.
Effect: at 1 GB of input CPU 1239 -> 500 s, shuffle 0.80 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 75 -> 16 s, peak JVM execution memory of a task 235 -> 254 MB; at 6 GB of input CPU 4886 -> 1487 s, shuffle 4.91 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 107 -> 25 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 1220 -> 452 s, shuffle 0.69 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 73 -> 14 s, peak JVM execution memory of a task 201 -> 254 MB.

@@ -1,14 +1,14 @@
 """How each seller's payment volume moves: the day it shifted, and the month to come.
 
-Payments are summed per seller and day or month first. What is left of a seller is
-one short array, which built-in array functions fold in order.
+Payments are summed per seller and day or month first. What is left of a seller is a
+row per day, which windows follow in order, or one short array of months.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollscope.config import DEFAULTS, Params
@@ -21,37 +21,59 @@ EXACT = "decimal(38,0)"
 
 
 def daily_cents(payments: DataFrame, start: date, end: date) -> DataFrame:
-    """Per seller the sum of each day in ``[start, end)`` in cents, as an array with 0 for days without payments."""
+    """Per seller and day in ``[start, end)`` with payments their sum in cents; ``at`` counts the days since ``start``."""
     day = F.date_diff(calendar_day("approved_ts"), F.lit(start))
-    sums = paying_rows(payments, start, end).groupBy("seller_id", day.alias("at")).agg((F.sum("amount_usd") * 100).cast(EXACT).alias("cents"))
-    paid = sums.groupBy("seller_id").agg(F.sort_array(F.collect_list(F.struct("at", "cents"))).alias("paid"))
-    zeros = lambda n: F.array_repeat(F.lit(0).cast(EXACT), n)
-    following = lambda k: F.coalesce(F.get("paid", k + 1)["at"], F.lit((end - start).days))
-    filled = F.flatten(F.transform("paid", lambda sale, k: F.concat(F.array(sale["cents"]), zeros(following(k) - sale["at"] - 1))))
-    return paid.select("seller_id", F.concat(zeros(F.get("paid", F.lit(0))["at"]), filled).alias("cents"))
+    return paying_rows(payments, start, end).groupBy("seller_id", day.alias("at")).agg(F.sum((F.col("amount_usd") * 100).cast("bigint")).alias("cents"))
 
 
-def best_split(values: Column, total: Column, days: int, least_days: int) -> Column:
-    """The split of an array of whole numbers into two parts that lie closest to their own means.
+def best_split(daily: DataFrame, days: int, least_days: int) -> DataFrame:
+    """Per seller the split of all ``days`` into two parts whose daily sums lie closest to their own means.
 
-    With ``n`` of all ``days`` before the split and ``first`` as their sum, the squared
-    differences fall by ``(days * first - n * total)^2 / (days * n * (days - n))``. Splits are
-    compared by cross-multiplying, so nothing is rounded; the earliest of equal ones wins.
-    The result has ``n``, ``first``, and that fraction's ``gap`` (before squaring) and ``sizes``, ``n * (days - n)``.
+    With ``n`` days before the split and ``first`` as their sum, the squared differences fall by
+    ``(days * first - n * total)^2 / (days * n * (days - n))``. Between two days with payments ``first`` stays the
+    same, and then no split is better than both the first and the last one, so only these are compared.
+    Gains are rounded to find the few splits that can be best; exact gains decide among them, and the
+    earliest of equal ones wins. ``spread`` is ``days`` times all squared differences. Sellers without any,
+    or with a day of unknown amounts, have no row.
     """
+    by_day = Window.partitionBy("seller_id").orderBy("at")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = daily.select(
+        "seller_id", "at", "cents", F.sum("cents").over(so_far).alias("upto"), F.sum("cents").over(all_days).alias("total"),
+        F.lag("at", 1, -1).over(by_day).alias("previous"), F.lead("at").over(by_day).alias("next"),
+    )
     whole = lambda c: c.cast(EXACT)
-    split = lambda n, first, gap, sizes: F.struct(n.cast("int").alias("n"), whole(first).alias("first"), whole(gap).alias("gap"), sizes.cast("int").alias("sizes"))
-
-    def step(state: Column, value: Column) -> Column:
-        n, first, best = state["n"] + 1, whole(state["first"] + value), state["best"]
-        gap, sizes = whole(whole(F.lit(days)) * first - whole(n) * total), n * (days - n)
-        gain = lambda gap, sizes: whole(whole(gap * gap) * whole(sizes))
-        better = n.between(least_days, days - least_days) & (best["n"].isNull() | (gain(gap, best["sizes"]) > gain(best["gap"], sizes)))
-        return F.struct(n.alias("n"), first.alias("first"), F.when(better, split(n, first, gap, sizes)).otherwise(best).alias("best"))
-
-    none = F.lit(None)
-    start = F.struct(F.lit(0).alias("n"), whole(F.lit(0)).alias("first"), split(none, none, none, none).alias("best"))
-    return F.aggregate(values, start, step, lambda state: state["best"])
+    gap = lambda n, first: days * first - n * F.col("total")
+    weight = lambda n: F.lit(days).cast("bigint") * n * (days - n)
+
+    # Splits as (whether allowed, n, first): the first and last since the previous day with payments, and the first after the last such day.
+    before, low, high = F.col("upto") - F.col("cents"), F.greatest(F.col("previous") + 1, F.lit(least_days)), F.least(F.col("at"), F.lit(days - least_days))
+    after = F.greatest(F.col("at") + 1, F.lit(least_days))
+    ends = [(low <= high, low, before), (low < high, high, before), (F.col("next").isNull() & (after <= days - least_days), after, F.col("upto"))]
+
+    gains = [F.when(allowed, gap(n, first).cast("double") * gap(n, first) / weight(n)) for allowed, n, first in ends]
+    squares = F.sum(whole(F.col("cents")) * whole(F.col("cents"))).over(all_days)
+    likely = (
+        sums.withColumn("gain", F.greatest(*gains))
+        .select(
+            "*", F.max("gain").over(all_days).alias("most"), F.every(F.col("cents").isNotNull()).over(all_days).alias("known"),
+            (whole(days * whole(squares)) - whole(whole(F.col("total")) * whole(F.col("total")))).alias("spread"),
+        )
+        .where(F.col("known") & (F.col("spread") > 0) & (F.col("gain") >= F.col("most") * (1 - 1e-12)))
+    )
+    splits = [F.when(allowed, F.struct(n.alias("n"), first.alias("first"), whole(gap(n, first)).alias("gap"), whole(weight(n)).alias("weight"))) for allowed, n, first in ends]
+    # The gain as a whole number and a fraction: equal fractions give equal doubles, and others differ by far more than a rounding error.
+    squared, divisor = whole(F.col("split.gap") * F.col("split.gap")), F.col("split.weight")
+    rest = squared % divisor
+    gain = F.struct(whole((squared - rest) / divisor), rest.cast("double") / divisor.cast("double"), -F.col("split.n"))
+    return (
+        likely.select("seller_id", "total", "spread", F.explode(F.array(*splits)).alias("split"))
+        .where(F.col("split").isNotNull())
+        .groupBy("seller_id")
+        .agg(F.max_by(F.struct("split.n", "split.first", "total", "spread"), gain).alias("best"))
+        .select("seller_id", "best.*")
+    )
 
 
 def volume_change_points(t: Tables, p: Params = DEFAULTS, least_days: int = 14, days_before: int = 14) -> DataFrame:
@@ -64,21 +86,13 @@ def volume_change_points(t: Tables, p: Params = DEFAULTS, least_days: int = 14,
     are all alike have no row. Exact for sellers with up to 10^15 cents in these months.
     """
     days = (p.volume_end - p.volume_start).days
-    whole = lambda c: c.cast(EXACT)
-    add = lambda c: F.aggregate(c, F.lit(0).cast(EXACT), lambda total, x: whole(total + x))
-    sellers = (
-        daily_cents(t.payments, p.volume_start, p.volume_end)
-        .withColumn("total", add(F.col("cents")))
-        .withColumn("spread", whole(whole(F.lit(days)) * add(F.transform("cents", lambda x: whole(x * x)))) - whole(F.col("total") * F.col("total")))
-        .where("spread > 0")
-        .withColumn("split", best_split(F.col("cents"), F.col("total"), days, least_days))
-    )
     number = lambda c: c.cast("double")
-    n, first, gap = (F.col(f"split.{c}") for c in ("n", "first", "gap"))
-    shifts = sellers.select(
+    n, first, total = F.col("n"), F.col("first"), F.col("total")
+    gap = number(days * first - n * total)
+    shifts = best_split(daily_cents(t.payments, p.volume_start, p.volume_end), days, least_days).select(
         "seller_id", F.date_add(F.lit(p.volume_start), n).alias("change_day"),
-        (number(first) / n / 100).alias("before_usd"), (number(F.col("total") - first) / (days - n) / 100).alias("after_usd"),
-        (number(gap) * number(gap) / number(F.col("split.sizes")) / number(F.col("spread"))).alias("explained"),
+        (number(first) / n / 100).alias("before_usd"), (number(total - first) / (days - n) / 100).alias("after_usd"),
+        (gap * gap / (n * (days - n)) / number(F.col("spread"))).alias("explained"),
     )
     blocked = converted_contacts(t, p).where(~F.col("converted")).groupBy("seller_id").agg(F.collect_set("day").alias("blocked"))
     near = F.filter("blocked", lambda day: day.between(F.date_sub("change_day", days_before), F.col("change_day")))

@@ -21,7 +21,7 @@ START, DAYS = date(2026, 3, 1), 122
 def with_payments(spark, rows) -> Tables:
     """The edge tables with payments (seller, day from the start, dollars) made up for the test."""
     start = datetime(2026, 3, 1, 12)
-    rows = [(i, seller, "MLB", start + timedelta(day), Decimal(usd)) for i, (seller, day, usd) in enumerate(rows)]
+    rows = [(i, seller, "MLB", start + timedelta(day), usd and Decimal(usd)) for i, (seller, day, usd) in enumerate(rows)]
     payments = spark.createDataFrame(rows, "payment_id long, seller_id long, site string, approved_ts timestamp_ntz, amount_usd decimal(18,2)")
     old = build(spark)
     return Tables.of(spark, payments=payments, **{n: old.get(n) for n in ("contacts", "service_orders", "seller_segments", "shipments", "stock_readings")})
@@ -69,6 +69,38 @@ def test_shift_with_a_chat_before_it(spark):
     assert tuple(got[2])[1:] == (date(2026, 4, 20), 5.0, 0.0, pytest.approx(1), date(2026, 4, 11))
 
 
+def test_shifts_of_sellers_with_odd_days(spark):
+    # Made up for the test: 1 has a day of unknown amounts, 2 one such payment among others, 3 to 5 cancel out before, in or after the
+    # days that may be a shift, 6 has two equally good splits, 7 pays on the first and last day, 8 has a day with a sum of 0, 9 no seller id.
+    rows = [(1, 20, "5.00"), (1, 30, None), (2, 20, "5.00"), (2, 20, "5.00"), (2, 20, None), (3, 3, "1.00"), (3, 4, "-1.00"), (4, 50, "1.00"), (4, 52, "-1.00")]
+    rows += [(5, 115, "1.00"), (5, 116, "-1.00"), (6, 40, "7.00"), (6, 81, "7.00"), (7, 0, "2.00"), (7, 121, "2.00"), (8, 60, "0.00"), (8, 90, "3.00"), (None, 60, "4.00")]
+    got = {r["seller_id"]: r for r in trends.volume_change_points(with_payments(spark, rows)).collect()}
+    assert got.keys() == {2, 3, 4, 5, 6, 7, 8}
+    for seller, r in got.items():
+        series = [sum(int(Decimal(usd) * 100) for s, day, usd in rows if s == seller and day == d and usd) for d in range(DAYS)]
+        errors, whole = splits(series)
+        n = min(errors, key=errors.get)
+        assert r["change_day"] == START + timedelta(n)
+        assert (r["before_usd"], r["after_usd"]) == pytest.approx((sum(series[:n]) / n / 100, sum(series[n:]) / (DAYS - n) / 100))
+        assert r["explained"] == pytest.approx(float(1 - errors[n] / whole))
+
+
+def test_shifts_of_very_large_volumes_are_exact(spark):
+    # Made up for the test: two splits are equally good for seller 1, and a single cent decides for the others.
+    usd = ("4000000000000.00", "-4000000000000.00", "-4000000000000.00", "4000000000000.00")
+    rows = [(seller, day, amount) for seller in (1, 2, 3) for day, amount in zip((30, 50, 71, 91), usd)] + [(2, 91, "0.01"), (3, 30, "0.01")]
+    got = {r["seller_id"]: (r["change_day"] - START).days for r in trends.volume_change_points(with_payments(spark, rows)).collect()}
+    for seller, n in got.items():
+        errors, _ = splits([sum(int(Decimal(amount) * 100) for s, day, amount in rows if (s, day) == (seller, d)) for d in range(DAYS)])
+        assert n == min(errors, key=errors.get)
+    assert got == {1: 31, 2: 91, 3: 31}
+
+
+def test_shifts_are_found_without_functions_interpreted_for_each_day(spark):
+    plan = trends.volume_change_points(with_payments(spark, [(1, 0, "1.00")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "aggregate(" not in plan and "transform(" not in plan
+
+
 def test_forecasts_start_with_the_first_payment_and_know_no_later_one(spark):
     rows = [(1, 0, "100.00"), (1, 31, "100.00"), (1, 61, "900.00"), (2, 70, "50.00"), (3, 5, "-8.00"), (4, 100, "7.00")]
     got = {(r["seller_id"], r["month"]): (r["forecast_usd"], r["actual_usd"]) for r in trends.seller_volume_forecast(with_payments(spark, rows)).collect()}
