ingest_seller_segments: flag conflicting snapshots with a window instead of a join

Symptom: The job shuffled far more than it read: 88 MB written and 106 MB read for a snapshot table of 0.01 GB.
Evidence: The distinct rows were shuffled once to count the rows of each key and once more to join the counts back to them. The list of conflicting keys then repeated the removal of copies and the count.
Fix: The distinct rows are brought together by key once, where a window counts them, as in the reference SQL. The list of conflicting keys is read from the flags just written. Copies are still removed before the rows of a key meet.
Effect: at 1 GB of input CPU 342 -> 247 s, shuffle 0.92 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1234 -> 716 s, shuffle 5.57 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.85 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 331 -> 224 s, shuffle 0.77 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollscope.config import DEFAULTS, Params
@@ -85,25 +85,21 @@ def ingest_service_orders(t: Tables, out: str, p: Params = DEFAULTS) -> DataFram
 SEGMENT_KEY = ["seller_id", "site", "snapshot_date"]
 
 
+def distinct_snapshots(raw: DataFrame) -> DataFrame:
+    """Distinct snapshot rows; ``conflict`` tells whether another one has the same key, in which NULL is a value of its own."""
+    variants = F.count(F.lit(1)).over(Window.partitionBy(*SEGMENT_KEY))
+    return raw.distinct().withColumn("conflict", variants > 1)
+
+
 def ingest_seller_segments(t: Tables, out: str, p: Params = DEFAULTS) -> DataFrame:
     """Distinct snapshot rows with a conflict flag; conflicting keys listed separately."""
-    raw = _raw(t, "seller_segments")
-    rows = raw.distinct()
-    variants = rows.groupBy(*SEGMENT_KEY).agg(F.count(F.lit(1)).alias("_variants"))
-    # Join with NULL-safe keys: a NULL seller or site is a key value of its own here.
-    flagged = (
-        rows.alias("r")
-        .join(
-            variants.alias("v"),
-            [F.col(f"r.{k}").eqNullSafe(F.col(f"v.{k}")) for k in SEGMENT_KEY],
-            "left",
-        )
-        .select("r.*", (F.col("v._variants") > 1).alias("conflict"))
-    )
+    flagged = distinct_snapshots(_raw(t, "seller_segments"))
     path = os.path.join(out, "seller_segments")
     write_dataset(flagged, path, partition_by=["snapshot_date"])
-    write_dataset(variants.filter(F.col("_variants") > 1).select(*SEGMENT_KEY), os.path.join(out, "segment_conflicts"))
-    return t.spark.read.schema(flagged.schema).parquet(path).select(
+    written = t.spark.read.schema(flagged.schema).parquet(path)
+    # The list is read from the written flags, so that they are computed only once.
+    write_dataset(written.filter("conflict").select(*SEGMENT_KEY).distinct(), os.path.join(out, "segment_conflicts"))
+    return written.select(
         "seller_id", "site", "snapshot_date", "active_flag", "segment", "sub_segment", "volume_band", "conflict"
     )
 

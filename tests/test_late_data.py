@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -11,7 +12,7 @@ from rollscope import jobs
 from rollscope.functions.exprs import parse_seller_ref, parse_stock_pct
 from rollscope.plans import funnels, history, ingest, supply
 from rollscope.session import RUN_NAME_KEY
-from rollscope.sources.sinks import read_marker
+from rollscope.sources.sinks import read_marker, write_dataset
 from rollscope.sources.tables import Tables
 from rollscope.streaming import jobs as streams
 from tests import edge_fixture as fx
@@ -156,3 +157,25 @@ def test_tier_at_chat_follows_the_snapshot_in_force(spark):
     assert rows(funnels.tier_at_chat(fx.build(spark), fx.PARAMS)) == [
         ("2026-04", "LM", "LM", 1, 1), ("2026-04", "LOLO", "LOLO", 3, 0), ("2026-04", "SMB", "SMB", 4, 2), ("2026-05", "SMB", "LOLO", 1, 1),
     ]
+
+
+def test_snapshots_are_flagged_without_a_join(spark, monkeypatch):
+    # Made up for the test: copies, missing keys, missing values and three versions of one key.
+    day, other, out, plans = date(2026, 4, 1), date(2026, 5, 1), fresh(), []
+    given = [
+        (1, "MLB", day, 1, "SMB", "SMB1", "a"), (1, "MLB", day, 1, "SMB", "SMB1", "a"), (1, "MLB", other, 1, "SMB", "SMB1", "a"), (1, "MLB", other, 0, "SMB", "SMB1", "a"),
+        (1, "MLB", other, None, "SMB", "SMB1", "a"), (None, "MLB", day, 1, "SMB", None, "a"), (None, "MLB", day, 1, "SMB", "", "a"), (None, None, None, 1, None, None, None),
+        (None, None, None, 1, None, None, None), (2, None, day, 1, "LM", "LM1", "b"), (2, None, day, 1, "LM", "lm1", "b"), (2, "MLA", day, 1, "LM", "LM1", "b"),
+    ]
+    segments = spark.createDataFrame(given, "seller_id long, site string, snapshot_date date, active_flag int, segment string, sub_segment string, volume_band string")
+
+    def write(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write_dataset(df, *args, **options)
+
+    monkeypatch.setattr(ingest, "write_dataset", write)
+    got = rows(ingest.ingest_seller_segments(Tables.of(spark, seller_segments=segments), out))
+    versions = Counter(r[:3] for r in set(given))
+    assert got == sorted(((*r, versions[r[:3]] > 1) for r in set(given)), key=repr)
+    assert rows(spark.read.parquet(os.path.join(out, "segment_conflicts"))) == sorted((k for k, n in versions.items() if n > 1), key=repr)
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
